@@ -13,7 +13,16 @@ from meterline.sources.schemas import DEMAND_COLUMNS
 # Additive per-zone, per-month statistics. Sums are exact (decimal money, long
 # minutes), so statistics of disjoint trip sets can be added and still give the
 # same rounded means as one pass over all trips.
-STAT_COLUMNS = ["location_id", "month", "trip_count", "fare_sum", "fare_n", "minutes_sum", "minutes_n"]
+STAT_COLUMNS = [
+    "location_id",
+    "month",
+    "trip_count",
+    "fare_sum",
+    "fare_n",
+    "minutes_sum",
+    "minutes_n",
+    "max_pickup",
+]
 
 
 def zone_month_stats(enriched: DataFrame) -> DataFrame:
@@ -28,6 +37,7 @@ def zone_month_stats(enriched: DataFrame) -> DataFrame:
         F.count("fare_amount").alias("fare_n"),
         F.sum("trip_duration_minutes").alias("minutes_sum"),
         F.count("trip_duration_minutes").alias("minutes_n"),
+        F.max("pickup_datetime").alias("max_pickup"),
     )
 
 
@@ -43,6 +53,7 @@ def add_stats(a: DataFrame, b: DataFrame) -> DataFrame:
             F.sum("fare_n").alias("fare_n"),
             F.sum("minutes_sum").alias("minutes_sum"),
             F.sum("minutes_n").alias("minutes_n"),
+            F.max("max_pickup").alias("max_pickup"),
         )
     )
 
