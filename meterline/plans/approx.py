@@ -17,9 +17,11 @@ from meterline.plans.staging import staged_trips
 from meterline.sources import tables
 from meterline.sources.schemas import RAW_TRIP_SCHEMA
 
-# Relative standard deviation of the distinct-count sketch: 1%, so the 5% error
-# allowed per group is five standard deviations.
-DISTINCT_RSD = 0.01
+# Size (log2 of buckets) of the distinct-count sketches. Small groups are counted
+# exactly (the sketch keeps individual hashes until it has many); large ones
+# with a relative standard error of about 1.04 / 2^(14/2), i.e. 0.8%, so a 5%
+# bound is six standard errors.
+DISTINCT_LG_K = 14
 
 # Accuracy of the quantile summaries: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
@@ -27,12 +29,14 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_trips_zone_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct trip keys per pickup zone and month from the valid
-    raw rows, with an HLL++ sketch instead of a full deduplication shuffle."""
+    raw rows, with a mergeable HyperLogLog sketch per group instead of a full
+    deduplication shuffle of every key."""
     raw = tables.raw_trips(spark, folder).where(is_valid())
+    sketch = F.hll_sketch_agg(trip_key(RAW_TRIP_SCHEMA), DISTINCT_LG_K)
     return raw.groupBy(
         F.col("PULocationID").alias("pickup_location_id"),
         month_start(F.col("tpep_pickup_datetime")).alias("month"),
-    ).agg(F.approx_count_distinct(trip_key(RAW_TRIP_SCHEMA), rsd=DISTINCT_RSD).alias("approx_trips"))
+    ).agg(F.hll_sketch_estimate(sketch).cast("long").alias("approx_trips"))
 
 
 def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:

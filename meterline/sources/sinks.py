@@ -120,10 +120,19 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Token the CSV reader treats as NULL. The parser hands it back for an unquoted
+# empty field; a quoted empty field stays an empty string.
+_CSV_NULL_TOKEN = "\u0000<null>\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV written by ``write_single_csv``: an empty unquoted field is NULL,
+    ``""`` is an empty string."""
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", _CSV_NULL_TOKEN)
+        .option("emptyValue", "")
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
