@@ -24,13 +24,15 @@ def trip_measures(trips: DataFrame) -> DataFrame:
     )
 
 
-def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def enrich_trips(trips: DataFrame, zones: DataFrame, zones_checked: bool = False) -> DataFrame:
     """Join the zone lookup twice, as pickup and as dropoff zone.
 
     Left joins: an unknown id keeps the trip with NULL names; an id listed twice
     in the lookup yields one row per listing. The lookup is broadcast after its
-    size is checked, so the trip side is never shuffled for these joins."""
-    z = broadcast_if_bounded(zones.select("location_id", "borough", "zone"))
+    size is checked, so the trip side is never shuffled for these joins.
+    ``zones_checked`` says the caller has already checked and marked it."""
+    z = zones.select("location_id", "borough", "zone")
+    z = z if zones_checked else broadcast_if_bounded(z)
     pu = prefixed(z, "pu_", ["location_id", "borough", "zone"])
     do = prefixed(z, "do_", ["location_id", "borough", "zone"])
     m = trip_measures(trips)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from meterline.config import MAX_PICKUP
 from meterline.functions.temporal import month_text, second_text
 from meterline.operators.incremental import after_mark
+from meterline.operators.joins import broadcast_if_bounded
 from meterline.operators.scd2 import latest_valid_from, snapshot
 from meterline.plans import demand as D
 from meterline.plans.analytics import dim_dates
@@ -69,6 +70,10 @@ class ReplayLayout:
     def trips(self) -> str:
         return os.path.join(self.root, "stg_trips")
 
+    @property
+    def landing(self) -> str:
+        return os.path.join(self.root, "landing")
+
     def stats(self, seq: int) -> str:
         return os.path.join(self.root, "zone_month_stats", f"v={seq:06d}")
 
@@ -79,6 +84,18 @@ class ReplayLayout:
         return os.path.join(self.root, "_done", f"seq={seq:06d}")
 
 
+def land_by_file(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Raw rows split into one folder per source file, so each delivery reads
+    only its own file (partition pruning), as it would from a landing area of
+    separate drops. Written once per replay; a resumed replay reuses it."""
+    if not sinks.path_exists(spark, os.path.join(path, "_SUCCESS")):
+        raw.write.mode("overwrite").partitionBy("source_file").parquet(path)
+    schema = T.StructType(
+        [f for f in RAW_TRIP_SCHEMA.fields if f.name != "source_file"] + [T.StructField("source_file", T.StringType())]
+    )
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*RAW_TRIP_SCHEMA.fieldNames())
+
+
 def delivery_order(deliveries: DataFrame) -> list[tuple[int, str, str]]:
     """The landing log in landing order (ties by delivery id) as (seq, path,
     landed-at text). The log has one row per landed file, so it is read to the
@@ -109,7 +126,8 @@ def replay(
     statistics are exact sums, so the tiers equal those over all stored trips."""
     layout = ReplayLayout(root)
     plan = delivery_order(deliveries)
-    zones = zones.select("location_id", "borough", "zone")
+    zones = broadcast_if_bounded(zones.select("location_id", "borough", "zone"))
+    landed = land_by_file(spark, raw, layout.landing)
     for seq, path, at in plan:
         if sinks.path_exists(spark, layout.done(seq)):
             continue
@@ -118,13 +136,13 @@ def replay(
             spark.read.schema(HISTORY_SCHEMA).parquet(layout.history(seq - 1)) if seq > 1 else start_history
         )
         mark = prev_stats.agg(F.max("max_pickup")).first()[0] if prev_stats is not None else None
-        batch = after_mark(raw.where(F.col("source_file") == F.lit(path)), mark, "tpep_pickup_datetime")
+        batch = after_mark(landed.where(F.col("source_file") == F.lit(path)), mark, "tpep_pickup_datetime")
         staged = stage_trips(batch, max_pickup).withColumn("seq", F.lit(seq))
         staged.withColumn("month", month_text(F.col("pickup_datetime"))).write.partitionBy("month", "seq").mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").parquet(layout.trips)
         written = stored_trips_of(spark, layout).where(F.col("seq") == seq).select(*STAGED_TRIP_SCHEMA.fieldNames())
-        batch_stats = D.zone_month_stats(enrich_trips(written, zones))
+        batch_stats = D.zone_month_stats(enrich_trips(written, zones, zones_checked=True))
         stats = batch_stats if prev_stats is None else D.add_stats(prev_stats, batch_stats)
         stats.write.mode("overwrite").parquet(layout.stats(seq))
         current = D.current_demand_busiest(D.demand_from_stats(spark.read.parquet(layout.stats(seq))))

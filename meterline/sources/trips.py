@@ -52,6 +52,18 @@ def union_layouts(frames: Iterable[DataFrame], target: T.StructType = RAW_TRIP_S
     return out
 
 
+def spread_if_undersplit(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when a scan yields fewer input splits than
+    the cluster has cores (a large file written as one row group cannot be split
+    by the reader). Validation and keying are per-row CPU work; without this they
+    would run in one task. Inputs of many files already have enough splits and
+    are left alone, so no shuffle is added at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw_trips(
     spark: SparkSession,
     current_path: str | None,
@@ -66,4 +78,4 @@ def read_raw_trips(
         frames.append(read_drop(spark, legacy_path, LEGACY_TRIP_SCHEMA))
     if not frames:
         raise ValueError("no trip source given")
-    return union_layouts(frames)
+    return spread_if_undersplit(union_layouts(frames))
