@@ -15,13 +15,48 @@ def _read(name: str) -> str:
         return fh.read()
 
 
+def _body(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.startswith("--"))
+
+
 def staged_trips_sql() -> str:
     return _read("staged_trips")
 
 
 def zone_monthly_demand_sql() -> str:
-    staged = "\n".join(l for l in staged_trips_sql().splitlines() if not l.startswith("--"))
-    return _read("zone_monthly_demand").replace("{staged_trips}", staged)
+    return _read("zone_monthly_demand").replace("{staged_trips}", _body(staged_trips_sql()))
+
+
+def _over_demand(name: str) -> str:
+    return _read(name).replace("{zone_monthly_demand}", _body(zone_monthly_demand_sql()))
+
+
+def demand_summary_sql() -> str:
+    return _over_demand("demand_summary")
+
+
+def busiest_month_sql() -> str:
+    return _over_demand("busiest_month")
+
+
+def current_demand_sql() -> str:
+    return _over_demand("current_demand")
+
+
+def _over_raw(name: str) -> str:
+    return _read(name).replace("{raw_trips}", _body(_read("raw_trips")))
+
+
+def reject_profile_sql() -> str:
+    return _over_raw("reject_profile")
+
+
+def misfiled_rows_sql() -> str:
+    return _over_raw("misfiled_rows")
+
+
+def tier_stability_sql() -> str:
+    return _read("tier_stability")
 
 
 def register_views(con, folder: str, names=("trip_records", "trip_records_legacy", "taxi_zones", "tier_history", "file_deliveries")) -> None:
