@@ -108,11 +108,11 @@ def test_forecast_matches_numpy_line(spark):
 
     import numpy as np
 
-    rows = [(1, dt.datetime(2024, m, 1), c, 1.0, 1.0, "Low") for m, c in [(1, 10), (2, 12), (3, 15), (4, 15)]]
+    rows = [(1, dt.datetime(2024, m, 1), c, 1.0, 1.0, "Low") for m, c in [(2, 10), (3, 12), (4, 17)]]
     rows += [(2, dt.datetime(2024, 4, 1), 7, 1.0, 1.0, "Low")]
     d = spark.createDataFrame(rows, "location_id int, month timestamp_ntz, trip_count long, avg_fare double, avg_trip_duration_minutes double, demand_tier string")
     got = {r.location_id: r.forecast_trip_count for r in learn.forecast_from_demand(d).collect()}
-    slope, intercept = np.polyfit([-3, -2, -1, 0], [10, 12, 15, 15], 1)
+    slope, intercept = np.polyfit([-2, -1, 0], [10, 12, 17], 1)
     assert got[1] == math.floor(intercept + slope + 0.5)
     assert got[2] == 7
 
