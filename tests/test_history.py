@@ -133,3 +133,29 @@ def test_replay_resumes_without_repeating(spark, small, scratch):
 
 def _ids_in_order(deliveries):
     return [r.delivery_id for r in deliveries.orderBy("delivered_at", "delivery_id").collect()]
+
+
+def test_replay_equals_recomputing_every_delivery(spark, small, scratch):
+    """Brute force: after each delivery, restage everything loaded so far and
+    recompute the current tiers from all stored trips."""
+    from meterline.operators.incremental import after_mark
+    from meterline.plans import demand as D
+    from meterline.plans.enrich import enrich_trips
+    from meterline.plans.staging import stage_trips
+
+    raw = tables.raw_trips(spark, small).cache()
+    zones = stage_zones(tables.raw_zones(spark, small))
+    deliveries = tables.deliveries(spark, small)
+    hist = tables.tier_history(spark, small)
+    loaded = None
+    for _, path, at in W.delivery_order(deliveries):
+        mark = None if loaded is None else loaded.agg(F.max("pickup_datetime")).first()[0]
+        batch = stage_trips(after_mark(raw.where(F.col("source_file") == path), mark, "tpep_pickup_datetime"))
+        loaded = batch if loaded is None else loaded.unionByName(batch)
+        loaded = spark.createDataFrame(loaded.collect(), loaded.schema)
+        current = D.current_demand_busiest(D.zone_monthly_demand(enrich_trips(loaded, zones)))
+        hist = spark.createDataFrame(snapshot(hist, current, at).collect(), HISTORY_SCHEMA)
+    layout = W.replay(spark, raw, zones, deliveries, tables.tier_history(spark, small), os.path.join(scratch, "r"))
+    got = W.replay_result(spark, layout, len(W.delivery_order(deliveries)))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, hist.collect()), key=repr)
+    assert W.stored_trips_of(spark, layout).count() == loaded.count()
