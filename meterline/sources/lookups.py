@@ -1,4 +1,4 @@
-"""Readers for the small reference tables: zones, stored tier history, deliveries."""
+"""Readers for the small lookup tables: zones, stored tier history, deliveries."""
 
 from __future__ import annotations
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators.scd2 import snapshot
@@ -107,35 +108,43 @@ def test_integrity_finds_each_problem(spark):
     assert got == {(1, "open"), (1, "overlap"), (2, "empty"), (2, "gap"), (3, "repeat")}
 
 
-def test_replay_resumes_without_repeating(spark, small, scratch):
+@pytest.fixture(scope="module")
+def fresh_replay(spark, small, tmp_path_factory):
+    """One uninterrupted replay of every delivery of the small folder."""
+    raw = tables.raw_trips(spark, small)
+    zones = stage_zones(tables.raw_zones(spark, small))
+    deliveries = tables.deliveries(spark, small)
+    root = str(tmp_path_factory.mktemp("fresh-replay"))
+    layout = W.replay(spark, raw, zones, deliveries, tables.tier_history(spark, small), root)
+    return layout, W.replay_result(spark, layout, len(W.delivery_order(deliveries)))
+
+
+def test_replay_resumes_without_repeating(spark, small, scratch, fresh_replay):
     raw = tables.raw_trips(spark, small)
     zones = stage_zones(tables.raw_zones(spark, small))
     deliveries = tables.deliveries(spark, small)
     start = tables.tier_history(spark, small)
     plan = W.delivery_order(deliveries)
-    # Stop after five deliveries by replaying only their landing rows.
-    first_five = deliveries.where(F.col("delivery_id").isin([d for d in _ids_in_order(deliveries)[:5]]))
+    # Stop after five deliveries by replaying only their landing rows, then resume.
+    first_five = deliveries.where(F.col("delivery_id").isin(_ids_in_order(deliveries)[:5]))
     root = os.path.join(scratch, "replay")
     W.replay(spark, raw, zones, first_five, start, root)
     rows_after_five = W.stored_trips_of(spark, W.ReplayLayout(root)).count()
     layout = W.replay(spark, raw, zones, deliveries, start, root)
     resumed = W.replay_result(spark, layout, len(plan))
-    fresh_root = os.path.join(scratch, "fresh")
-    fresh_layout = W.replay(spark, raw, zones, deliveries, start, fresh_root)
-    fresh = W.replay_result(spark, fresh_layout, len(plan))
+    fresh_layout, fresh = fresh_replay
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
     assert W.stored_trips_of(spark, layout).count() == W.stored_trips_of(spark, fresh_layout).count()
     assert rows_after_five <= W.stored_trips_of(spark, layout).count()
-    assert H.integrity_of(fresh.where(F.col("valid_from") > F.lit("2023-12-01").cast("timestamp_ntz"))).where(
-        F.col("problem").isin("open", "overlap", "empty")
-    ).count() == 0
+    new_versions = fresh.where(F.col("valid_from") > F.lit("2023-12-01").cast("timestamp_ntz"))
+    assert H.integrity_of(new_versions).where(F.col("problem").isin("open", "overlap", "empty")).count() == 0
 
 
 def _ids_in_order(deliveries):
     return [r.delivery_id for r in deliveries.orderBy("delivered_at", "delivery_id").collect()]
 
 
-def test_replay_equals_recomputing_every_delivery(spark, small, scratch):
+def test_replay_equals_recomputing_every_delivery(spark, small, fresh_replay):
     """Brute force: after each delivery, restage everything loaded so far and
     recompute the current tiers from all stored trips."""
     from meterline.operators.incremental import after_mark
@@ -155,7 +164,6 @@ def test_replay_equals_recomputing_every_delivery(spark, small, scratch):
         loaded = spark.createDataFrame(loaded.collect(), loaded.schema)
         current = D.current_demand_busiest(D.zone_monthly_demand(enrich_trips(loaded, zones)))
         hist = spark.createDataFrame(snapshot(hist, current, at).collect(), HISTORY_SCHEMA)
-    layout = W.replay(spark, raw, zones, deliveries, tables.tier_history(spark, small), os.path.join(scratch, "r"))
-    got = W.replay_result(spark, layout, len(W.delivery_order(deliveries)))
+    layout, got = fresh_replay
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, hist.collect()), key=repr)
     assert W.stored_trips_of(spark, layout).count() == loaded.count()
