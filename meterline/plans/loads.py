@@ -111,10 +111,11 @@ def backfill_month_replace(spark: SparkSession, folder: str, month: str = "2024-
     """Re-stage one pickup month from all of its files (original and re-delivered)
     and replace only that month of the stored trips."""
     raw = tables.raw_trips(spark, folder)
-    redelivered = F.col("source_file").contains("/redelivered/")
+    claimed = file_month(F.col("source_file")) == month
+    redelivered = F.col("source_file").contains("/redelivered/") & claimed
     out = os.path.join(new_run_folder(spark, "backfill"), "stg_trips")
     full_refresh(raw.where(~redelivered), out)
-    replace_month(raw.where(file_month(F.col("source_file")) == month), out)
+    replace_month(raw.where(claimed), out)
     return sinks.read_trips(spark, out)
 
 

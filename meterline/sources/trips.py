@@ -32,14 +32,17 @@ def align_by_name(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_drop(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one layout of drops (a file, folder or glob) with an explicit schema.
+def read_drop(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read one layout of drops (files, folders or globs) with an explicit schema.
 
     When the files carry no ``source_file`` column, each row's file path is taken
-    from the scan's ``_metadata`` so the file-month rule can still be applied."""
+    from the scan's ``_metadata`` so the file-month rule can still be applied (the
+    month is matched anywhere in the path, so a drop written by Spark as a folder
+    of part files keeps its month)."""
+    paths = [path] if isinstance(path, str) else list(path)
+    df = spark.read.schema(schema).parquet(*paths)
     if "source_file" in schema.fieldNames():
-        return spark.read.schema(schema).parquet(path)
-    df = spark.read.schema(schema).parquet(path)
+        return df
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
@@ -66,16 +69,18 @@ def spread_if_undersplit(df: DataFrame) -> DataFrame:
 
 def read_raw_trips(
     spark: SparkSession,
-    current_path: str | None,
-    legacy_path: str | None = None,
+    current_path: str | list[str] | None,
+    legacy_path: str | list[str] | None = None,
+    current_schema: T.StructType = RAW_TRIP_SCHEMA,
+    legacy_schema: T.StructType = LEGACY_TRIP_SCHEMA,
 ) -> DataFrame:
     """All raw trip rows of the current and the older layout as one relation in the
     canonical raw layout (20 columns, ``source_file`` last)."""
     frames = []
     if current_path is not None:
-        frames.append(read_drop(spark, current_path, RAW_TRIP_SCHEMA))
+        frames.append(read_drop(spark, current_path, current_schema))
     if legacy_path is not None:
-        frames.append(read_drop(spark, legacy_path, LEGACY_TRIP_SCHEMA))
+        frames.append(read_drop(spark, legacy_path, legacy_schema))
     if not frames:
         raise ValueError("no trip source given")
     return spread_if_undersplit(union_layouts(frames))
