@@ -18,6 +18,13 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_within(df: DataFrame, rows_at_most: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a derived table for broadcast when its size is bounded by a count the
+    caller already holds (for example one row per landed file, bounded by the
+    landing log's row count), so proving the bound does not recompute the table."""
+    return F.broadcast(df) if rows_at_most <= max_rows else df
+
+
 def prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
     """Select ``keep`` columns renamed with ``prefix`` (for role-playing joins)."""
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in keep])

@@ -18,7 +18,7 @@ def tier_rank(tier: Column) -> Column:
 
 def assign_tiers(
     df: DataFrame,
-    period: str = "month",
+    period: str | list[str] = "month",
     measure: str = "trip_count",
     key: str = "location_id",
     out: str = "demand_tier",
@@ -29,5 +29,6 @@ def assign_tiers(
 
     Runs on an aggregate (one row per key and period), so each window partition
     holds one period's few hundred rows."""
-    w = Window.partitionBy(period).orderBy(F.col(measure).asc(), F.col(key).asc_nulls_first())
+    parts = [period] if isinstance(period, str) else list(period)
+    w = Window.partitionBy(*parts).orderBy(F.col(measure).asc(), F.col(key).asc_nulls_first())
     return df.withColumn(out, tier_label(F.ntile(3).over(w)))

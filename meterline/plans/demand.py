@@ -25,12 +25,12 @@ STAT_COLUMNS = [
 ]
 
 
-def zone_month_stats(enriched: DataFrame) -> DataFrame:
+def zone_month_stats(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (pickup zone, pickup month): rows, exact fare and duration sums and their
     non-NULL counts. Partial aggregation happens map-side, so a busy zone costs
     one partial row per task, not a shuffled group."""
     return enriched.groupBy(
-        F.col("pickup_location_id").alias("location_id"), F.col("pickup_month").alias("month")
+        *by, F.col("pickup_location_id").alias("location_id"), F.col("pickup_month").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum(as_money(F.col("fare_amount"))).alias("fare_sum"),
@@ -58,9 +58,11 @@ def add_stats(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def demand_from_stats(stats: DataFrame) -> DataFrame:
-    """Monthly demand rows with rounded exact means and tiers."""
+def demand_from_stats(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly demand rows with rounded exact means and tiers (tiers are cut per
+    month, and per value of the ``by`` columns, which are kept in front)."""
     means = stats.select(
+        *by,
         "location_id",
         "month",
         F.col("trip_count").cast("long").alias("trip_count"),
@@ -69,7 +71,7 @@ def demand_from_stats(stats: DataFrame) -> DataFrame:
             "avg_trip_duration_minutes"
         ),
     )
-    return assign_tiers(means).select(*DEMAND_COLUMNS)
+    return assign_tiers(means, period=[*by, "month"]).select(*by, *DEMAND_COLUMNS)
 
 
 def zone_monthly_demand(enriched: DataFrame) -> DataFrame:

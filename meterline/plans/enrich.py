@@ -11,11 +11,12 @@ from meterline.operators.joins import broadcast_if_bounded, prefixed
 from meterline.sources.schemas import STAGED_COLUMNS
 
 
-def trip_measures(trips: DataFrame) -> DataFrame:
+def trip_measures(trips: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Staged columns plus duration (minute boundaries crossed), pickup month and
-    tip percentage."""
+    tip percentage; ``extra`` columns are carried along after them."""
     return trips.select(
         *STAGED_COLUMNS,
+        *extra,
         minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias(
             "trip_duration_minutes"
         ),
@@ -24,7 +25,9 @@ def trip_measures(trips: DataFrame) -> DataFrame:
     )
 
 
-def enrich_trips(trips: DataFrame, zones: DataFrame, zones_checked: bool = False) -> DataFrame:
+def enrich_trips(
+    trips: DataFrame, zones: DataFrame, zones_checked: bool = False, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Join the zone lookup twice, as pickup and as dropoff zone.
 
     Left joins: an unknown id keeps the trip with NULL names; an id listed twice
@@ -35,7 +38,7 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, zones_checked: bool = False
     z = z if zones_checked else broadcast_if_bounded(z)
     pu = prefixed(z, "pu_", ["location_id", "borough", "zone"])
     do = prefixed(z, "do_", ["location_id", "borough", "zone"])
-    m = trip_measures(trips)
+    m = trip_measures(trips, extra)
     joined = m.join(pu, m["pickup_location_id"] == pu["pu_location_id"], "left").join(
         do, m["dropoff_location_id"] == do["do_location_id"], "left"
     )
@@ -48,6 +51,7 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, zones_checked: bool = False
         "trip_duration_minutes",
         "pickup_month",
         "tip_pct",
+        *extra,
     )
 
 

@@ -21,6 +21,7 @@ from meterline.plans.audits import flag_invalid
 from meterline.plans.enrich import enrich_trips, fact_trips
 from meterline.plans.loads import STORED_CUTOFF, full_refresh, incremental_load
 from meterline.plans.quality import run_suite
+from meterline.plans.replay_plan import history_by_replay, loaded_rows
 from meterline.plans.staging import stage_trips, stage_zones
 from meterline.operators.incremental import split_by_landing
 from meterline.session import new_run_folder
@@ -196,10 +197,24 @@ def completeness(source: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def load_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid source trips against trips the replay actually stored, per month."""
-    layout, _ = _replay_folder(spark, folder)
-    source = stage_trips(tables.raw_trips(spark, folder))
-    return completeness(source, stored_trips_of(spark, layout))
+    """Valid source trips against trips the month-by-month replay stores, per
+    month. The replay's stored trips are derived in one plan (each delivery's
+    mark is the running maximum of earlier files' pickups), which yields exactly
+    the rows the stored replay ends with, without running its delivery loop."""
+    raw = tables.raw_trips(spark, folder)
+    source = stage_trips(raw)
+    return completeness(source, loaded_rows(raw, tables.deliveries(spark, folder)))
+
+
+def replay_history_one_pass(spark: SparkSession, folder: str) -> DataFrame:
+    """Tier history after replaying every delivery in landing order, computed as
+    one declarative plan instead of a delivery loop (nothing is stored)."""
+    return history_by_replay(
+        tables.raw_trips(spark, folder),
+        stage_zones(tables.raw_zones(spark, folder)),
+        tables.deliveries(spark, folder),
+        tables.tier_history(spark, folder),
+    )
 
 
 # ---------------------------------------------------------------------------

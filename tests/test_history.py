@@ -167,3 +167,20 @@ def test_replay_equals_recomputing_every_delivery(spark, small, fresh_replay):
     layout, got = fresh_replay
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, hist.collect()), key=repr)
     assert W.stored_trips_of(spark, layout).count() == loaded.count()
+
+
+def test_one_pass_replay_equals_stored_replay(spark, small, fresh_replay):
+    from meterline.plans import replay_plan as R
+
+    raw = tables.raw_trips(spark, small)
+    zones = stage_zones(tables.raw_zones(spark, small))
+    deliveries = tables.deliveries(spark, small)
+    got = R.history_by_replay(raw, zones, deliveries, tables.tier_history(spark, small))
+    layout, want = fresh_replay
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # Rows sharing a key may differ outside it; either survivor is right, so
+    # compare the keys and the columns the key is made of.
+    cols = ["trip_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "fare_amount", "total_amount"]
+    loaded = R.loaded_rows(raw, deliveries).select(*cols)
+    stored = W.stored_trips_of(spark, layout).select(*cols)
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, stored.collect()), key=repr)
