@@ -42,8 +42,7 @@ def incremental_load(
     with a stored row (all stored pickups are at or before the mark): the upsert
     by key is an append and stored months are never rewritten. Rerunning the same
     batch adds nothing. Returns nothing useful; the table is at ``path``."""
-    stored = sinks.read_trips(spark, path) if sinks.path_exists(spark, path) else None
-    mark = read_mark(stored) if stored is not None else None
+    mark = sinks.read_stored_mark(spark, path)
     fresh = after_mark(raw_batch, mark, "tpep_pickup_datetime")
     sinks.write_trips(stage_trips(fresh, max_pickup), path, mode="append")
     return None

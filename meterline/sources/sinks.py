@@ -78,6 +78,30 @@ def read_trips(spark: SparkSession, path: str, schema: T.StructType = STAGED_TRI
     return align_by_name(df, schema)
 
 
+def stored_months(spark: SparkSession, path: str) -> list[str]:
+    """Months present in a month-partitioned trip table, read from its folder
+    names (no data is scanned)."""
+    names = list_children(spark, path)
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{MONTH_PARTITION}="))
+
+
+def read_stored_mark(spark: SparkSession, path: str, column: str = "pickup_datetime"):
+    """Latest stored pickup of a month-partitioned trip table, or None when empty.
+
+    A stored trip's pickup lies in its partition's month, so only the newest
+    month's folder is scanned (partition pruning), not the whole table."""
+    months = stored_months(spark, path) if path_exists(spark, path) else []
+    schema = T.StructType(
+        [T.StructField(column, T.TimestampNTZType()), T.StructField(MONTH_PARTITION, T.StringType())]
+    )
+    for month in reversed(months):
+        df = spark.read.schema(schema).option("basePath", path).parquet(path)
+        value = df.where(F.col(MONTH_PARTITION) == month).agg(F.max(column)).first()[0]
+        if value is not None:
+            return value
+    return None
+
+
 def next_version(spark: SparkSession, root: str) -> str:
     """Folder for the next version of a versioned table."""
     nums = [int(m.group(1)) for n in list_children(spark, root) if (m := re.fullmatch(r"v=(\d+)", n))]

@@ -122,8 +122,16 @@ class TripStreamLoader:
         staged = stage_trips(batch_df, self.max_pickup).withColumn(
             "month", month_text(F.col("pickup_datetime"))
         )
+        # Kept for the two passes below (months, then the write); if cached
+        # blocks are lost, Spark recomputes them from the batch's files.
+        staged = staged.persist()
         if sinks.path_exists(self.spark, self.trips):
-            earlier = read_batched_trips(self.spark, self.trips).where(F.col("batch") < batch_id)
+            # A trip key pins its pickup month, so only stored months that this
+            # batch touches can hold its keys; the others are pruned unread.
+            months = [r["month"] for r in staged.select("month").distinct().collect()]
+            earlier = read_batched_trips(self.spark, self.trips).where(
+                (F.col("batch") < batch_id) & F.col("month").isin(months)
+            )
             staged = staged.join(earlier.select("month", "trip_id"), ["month", "trip_id"], "left_anti")
         (
             staged.withColumn("batch", F.lit(batch_id).cast("long"))
@@ -132,6 +140,7 @@ class TripStreamLoader:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.trips)
         )
+        staged.unpersist()
         if self.zones is not None:
             added = read_batched_trips(self.spark, self.trips).where(F.col("batch") == batch_id)
             batch_stats = D.zone_month_stats(enrich_trips(added.select(*STAGED_TRIP_SCHEMA.fieldNames()), self.zones))
