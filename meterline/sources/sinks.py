@@ -53,8 +53,23 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that does not hold a table written by Spark
+    (a committed ``_SUCCESS`` marker, part files or partition folders), so a
+    mistyped path can never wipe unrelated data."""
+    if not path_exists(spark, path):
+        return
+    children = list_children(spark, path)
+    if not children:
+        return
+    ours = any(c == "_SUCCESS" or c.startswith(("part-", f"{MONTH_PARTITION}=", "v=")) for c in children)
+    if not ours:
+        raise ValueError(f"refusing to replace {path}: it does not hold a stored table")
+
+
 def write_table(df: DataFrame, path: str) -> None:
-    """Store a table, replacing whatever was at ``path``."""
+    """Store a table, replacing the table stored at ``path`` (if any)."""
+    ensure_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -64,6 +79,8 @@ def write_trips(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
     overwrites only the months present in ``trips``."""
     cols = [c for c in trips.columns if c != MONTH_PARTITION]
     df = trips.select(*cols).withColumn(MONTH_PARTITION, month_text(F.col("pickup_datetime")))
+    if mode != "append":
+        ensure_replaceable(trips.sparkSession, path)
     w = df.write.partitionBy(MONTH_PARTITION)
     if mode == "replace_months":
         w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
@@ -132,6 +149,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     """Store a small table as one UTF-8 CSV file with a header. Blanks at either
     end of a value are kept, NULL is written as an empty field and an empty
     string as ``""``, so a read back restores both."""
+    ensure_replaceable(df.sparkSession, path)
     (
         df.coalesce(1)
         .write.mode("overwrite")

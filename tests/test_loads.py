@@ -107,3 +107,15 @@ def test_zone_csv_keeps_blanks_commas_accents_and_nulls(spark, scratch):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
     back = sinks.read_csv(spark, path, ZONE_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_writers_refuse_to_replace_foreign_folders(spark, scratch):
+    import pytest
+
+    foreign = os.path.join(scratch, "notes")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as fh:
+        fh.write("made up for the test")
+    with pytest.raises(ValueError):
+        sinks.write_table(spark.range(1), foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
