@@ -35,3 +35,36 @@ def test_stream_reject_profile_equals_batch(spark, small, scratch):
     assert spark.read.parquet(os.path.join(root, "quarantine")).count() == [
         r.rows_failed for r in got.collect() if r.rule == "any"
     ][0]
+
+
+def test_stream_resumes_when_more_files_land(spark, small, scratch):
+    """Drops land as separate files between two runs sharing one checkpoint;
+    the stored trips end equal to a batch load of all of them."""
+    from pyspark.sql import functions as F
+
+    from meterline.sources.schemas import RAW_TRIP_SCHEMA
+    from meterline.sources.trips import read_raw_trips
+    from meterline.streaming.file_stream import TripStreamLoader, run_available, trip_stream
+
+    raw = read_raw_trips(spark, os.path.join(small, "trip_records.parquet"), os.path.join(small, "trip_records_legacy.parquet"))
+    landing = os.path.join(scratch, "landing")
+    files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
+    first, second = files[: len(files) // 2], files[len(files) // 2 :]
+
+    def land(names, tag):
+        for i, name in enumerate(names):
+            raw.where(F.col("source_file") == name).coalesce(1).write.parquet(os.path.join(landing, f"{tag}-{i:03d}"))
+
+    root = os.path.join(scratch, "state")
+    loader = TripStreamLoader(spark, root)
+    source = [(os.path.join(landing, "*"), RAW_TRIP_SCHEMA)]
+    land(first, "a")
+    run_available(trip_stream(spark, source, max_files_per_trigger=2), loader, os.path.join(root, "_checkpoint"))
+    after_first = loader.stored_trips().count()
+    land(second, "b")
+    run_available(trip_stream(spark, source, max_files_per_trigger=2), loader, os.path.join(root, "_checkpoint"))
+    got = loader.stored_trips()
+    ids = [r.trip_id for r in got.select("trip_id").collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r.trip_id for r in staged_trips(spark, small).select("trip_id").collect()}
+    assert after_first < len(ids)
