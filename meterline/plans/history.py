@@ -15,7 +15,6 @@ from meterline.operators.tiers import tier_rank
 from meterline.plans.models import fct_trips
 from meterline.plans.staging import staged_zones
 from meterline.sources import tables
-from meterline.sources.schemas import HISTORY_COLUMNS
 
 
 def _versions(history: DataFrame) -> Window:
@@ -216,7 +215,3 @@ def integrity_of(history: DataFrame) -> DataFrame:
 def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Structural problems of the stored tier history; a clean history gives no rows."""
     return integrity_of(tables.tier_history(spark, folder))
-
-
-def history_frame(df: DataFrame) -> DataFrame:
-    return df.select(*HISTORY_COLUMNS)

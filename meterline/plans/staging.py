@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterline.config import MAX_PICKUP
 from meterline.functions.keys import trip_key
-from meterline.functions.temporal import month_text
 from meterline.operators.dedup import one_row_per_key
 from meterline.operators.validity import keep_valid
 from meterline.sources import tables
@@ -29,11 +28,6 @@ def stage_trips(raw: DataFrame, max_pickup: str = MAX_PICKUP) -> DataFrame:
     return one_row_per_key(keyed, "trip_id").select(*STAGED_TRIP_SCHEMA.fieldNames())
 
 
-def with_month_partition(trips: DataFrame, pickup: str = "pickup_datetime") -> DataFrame:
-    """Add the ``month`` (``yyyy-MM``) partition column stored trips are split by."""
-    return trips.withColumn("month", month_text(F.col(pickup)))
-
-
 def stage_zones(raw_zones: DataFrame) -> DataFrame:
     """The zone lookup renamed to snake case, rows and text exactly as delivered."""
     return raw_zones.select(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.sources.schemas import (
     DELIVERY_SCHEMA,
@@ -39,8 +38,3 @@ def read_tier_history(spark: SparkSession, path: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """File landing log: which drop landed when."""
     return align_by_name(spark.read.schema(DELIVERY_SCHEMA).parquet(path), DELIVERY_SCHEMA)
-
-
-def zone_multiplicity(zones: DataFrame) -> DataFrame:
-    """Rows per zone id in a lookup; an id listed twice multiplies joined rows."""
-    return zones.groupBy(F.col("location_id")).agg(F.count(F.lit(1)).alias("lookup_rows"))

@@ -23,10 +23,6 @@ from meterline.sources.trips import align_by_name
 MONTH_PARTITION = "month"
 
 
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

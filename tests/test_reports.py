@@ -7,9 +7,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from meterline.plans import analytics, approx, audits, learn, models
-from meterline.plans.quality import run_suite
-from meterline.plans import warehouse
+from meterline.plans import analytics, approx, learn, models, warehouse
 from meterline.plans.staging import staged_trips
 
 
