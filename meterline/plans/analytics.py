@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterline.config import CALENDAR_END_EXCLUSIVE, CALENDAR_START
 from meterline.functions.numeric import as_money, exact_mean_rounded, exact_ratio_rounded
 from meterline.functions.temporal import date_spine, day_name, is_weekend, month_start
+from meterline.operators.joins import broadcast_if_bounded
 from meterline.plans.models import fct_trips, int_trips_enriched, int_zone_monthly_demand
 from meterline.plans.staging import staged_trips, staged_zones
 
@@ -267,3 +268,25 @@ def change_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("zones_compared").cast("long").alias("zones_compared"),
         F.col("s.zones_changed").cast("long").alias("zones_changed"),
     )
+
+
+def airport_pickup_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup month: staged trips, those picked up in an airport service
+    zone, and their share. Airport pickups drive the busiest zones' tiers, so
+    the share shows how much of a month's demand they carry. A zone id listed
+    in the lookup more than once counts as an airport pickup if any listing is."""
+    airports = broadcast_if_bounded(
+        staged_zones(spark, folder)
+        .where(F.col("service_zone") == "Airports")
+        .select(F.col("location_id").alias("_airport_id"))
+        .distinct()
+    )
+    trips = staged_trips(spark, folder)
+    flagged = trips.join(airports, trips["pickup_location_id"] == airports["_airport_id"], "left").withColumn(
+        "_airport", F.col("_airport_id")
+    )
+    per = flagged.groupBy(month_start(F.col("pickup_datetime")).alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("_airport").isNotNull()).alias("airport_trips"),
+    )
+    return per.select("month", "trips", "airport_trips", (F.col("airport_trips") / F.col("trips")).alias("airport_share"))

@@ -120,3 +120,18 @@ def test_classifier_and_clusters_run_on_sample(spark, small):
     assert c.change_probability.between(0, 1).all()
     k = learn.zone_demand_clusters(spark, small).toPandas()
     assert k.location_id.is_unique and k.cluster.between(0, learn.CLUSTERS - 1).all()
+
+
+def test_airport_share_matches_pandas(spark, small):
+    got = analytics.airport_pickup_share(spark, small).toPandas().set_index("month")
+    t = staged_trips(spark, small).select("pickup_location_id", "pickup_datetime").toPandas()
+    z = spark.read.parquet(f"{small}/taxi_zones.parquet").toPandas()
+    airport_ids = set(z[z.service_zone == "Airports"].LocationID)
+    t["month"] = t.pickup_datetime.dt.to_period("M").dt.to_timestamp()
+    t["airport"] = t.pickup_location_id.isin(airport_ids)
+    want = t.groupby("month").agg(trips=("airport", "size"), airport_trips=("airport", "sum"))
+    got = got.sort_index()
+    want = want.sort_index()
+    assert list(got.index) == list(want.index)
+    assert list(got.trips) == list(want.trips) and list(got.airport_trips) == list(want.airport_trips)
+    assert got.airport_share.between(0, 1).all()
