@@ -131,6 +131,12 @@ def replay(
     landed = land_by_file(spark, raw, layout.landing)
     for seq, path, at in plan:
         if sinks.path_exists(spark, layout.done(seq)):
+            finished = sinks.read_marker(spark, layout.done(seq))
+            if finished != path:
+                raise ValueError(
+                    f"delivery {seq} was {finished!r} when first replayed but is now {path!r}; "
+                    "the landing order changed, so this replay cannot be resumed"
+                )
             continue
         prev_stats = spark.read.parquet(layout.stats(seq - 1)) if seq > 1 else None
         prev_hist = (

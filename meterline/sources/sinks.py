@@ -63,6 +63,24 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
         raise ValueError(f"refusing to replace {path}: it does not hold a stored table")
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Text of a marker file written by ``write_marker``."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Store a table, replacing the table stored at ``path`` (if any)."""
     ensure_replaceable(df.sparkSession, path)
