@@ -135,3 +135,7 @@ def test_airport_share_matches_pandas(spark, small):
     assert list(got.index) == list(want.index)
     assert list(got.trips) == list(want.trips) and list(got.airport_trips) == list(want.airport_trips)
     assert got.airport_share.between(0, 1).all()
+
+
+def test_change_model_ranks_held_out_months_above_chance(spark, medium):
+    assert learn.change_model_holdout_auc(spark, medium) > 0.6
