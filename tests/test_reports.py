@@ -101,18 +101,25 @@ def test_quality_suite_reports_all_checks_and_planted_defects(spark, small):
     assert by.loc[("dim_dates", "unique:date_day"), "status"] == "pass"
 
 
-def test_forecast_matches_numpy_line(spark):
+def test_forecast_is_recent_mean(spark):
     import datetime as dt
 
     import numpy as np
 
-    rows = [(1, dt.datetime(2024, m, 1), c, 1.0, 1.0, "Low") for m, c in [(2, 10), (3, 12), (4, 17)]]
-    rows += [(2, dt.datetime(2024, 4, 1), 7, 1.0, 1.0, "Low")]
+    rows = [(1, dt.datetime(2024, m, 1), c, 1.0, 1.0, "Low") for m, c in [(1, 50), (2, 10), (3, 12), (5, 17)]]
+    rows += [(2, dt.datetime(2024, 8, 1), 7, 1.0, 1.0, "Low")]
     d = spark.createDataFrame(rows, "location_id int, month timestamp_ntz, trip_count long, avg_fare double, avg_trip_duration_minutes double, demand_tier string")
-    got = {r.location_id: r.forecast_trip_count for r in learn.forecast_from_demand(d).collect()}
-    slope, intercept = np.polyfit([-2, -1, 0], [10, 12, 17], 1)
-    assert got[1] == math.floor(intercept + slope + 0.5)
-    assert got[2] == 7
+    got = {r.location_id: r for r in learn.forecast_from_demand(d).collect()}
+    # Last month is August: the six-month window is March to August.
+    assert got[1].forecast_trip_count == math.floor((12 + 17) / 2 + 0.5) and got[1].months_used == 2
+    assert got[1].trend_per_month == np.polyfit([-5, -3], [12, 17], 1)[0]
+    assert got[2].forecast_trip_count == 7
+    assert got[1].forecast_month == dt.datetime(2024, 9, 1)
+
+
+def test_forecast_beats_last_value_on_held_out_months(spark, medium):
+    model, naive = learn.forecast_holdout_errors(models.int_zone_monthly_demand(spark, medium))
+    assert model < naive
 
 
 def test_classifier_and_clusters_run_on_sample(spark, small):
