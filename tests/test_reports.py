@@ -112,7 +112,7 @@ def test_forecast_is_recent_mean(spark):
     got = {r.location_id: r for r in learn.forecast_from_demand(d).collect()}
     # Last month is August: the six-month window is March to August.
     assert got[1].forecast_trip_count == math.floor((12 + 17) / 2 + 0.5) and got[1].months_used == 2
-    assert got[1].trend_per_month == np.polyfit([-5, -3], [12, 17], 1)[0]
+    assert abs(got[1].trend_per_month - np.polyfit([-5, -3], [12, 17], 1)[0]) < 1e-9
     assert got[2].forecast_trip_count == 7
     assert got[1].forecast_month == dt.datetime(2024, 9, 1)
 
