@@ -146,3 +146,22 @@ def test_airport_share_matches_pandas(spark, small):
 
 def test_change_model_ranks_held_out_months_above_chance(spark, medium):
     assert learn.change_model_holdout_auc(spark, medium) > 0.6
+
+
+def test_clusters_separate_morning_and_evening_zones(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    # Made-up trips: zones 1-4 ride at 08:00, zones 5-8 at 20:00, every month.
+    rows = []
+    for zone in range(1, 9):
+        hour = 8 if zone <= 4 else 20
+        for month in range(1, 13):
+            for i in range(3 + zone % 2):
+                rows.append((zone, dt.datetime(2024, month, 1 + i, hour, 0)))
+    schema = T.StructType([T.StructField("pickup_location_id", T.IntegerType()), T.StructField("pickup_datetime", T.TimestampNTZType())])
+    got = {r.location_id: r.cluster for r in learn.clusters_of(spark.createDataFrame(rows, schema), k=2).collect()}
+    assert len({got[z] for z in range(1, 5)}) == 1
+    assert len({got[z] for z in range(5, 9)}) == 1
+    assert got[1] != got[5]
