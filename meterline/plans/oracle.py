@@ -43,6 +43,30 @@ def current_demand_sql() -> str:
     return _over_demand("current_demand")
 
 
+def _over_staged(name: str) -> str:
+    return _read(name).replace("{staged_trips}", _body(staged_trips_sql()))
+
+
+def od_flow_monthly_sql() -> str:
+    return _over_staged("od_flow_monthly")
+
+
+def hourly_demand_profile_sql() -> str:
+    return _over_staged("hourly_demand_profile")
+
+
+def revenue_by_month_sql() -> str:
+    return _over_staged("revenue_by_month")
+
+
+def vendor_monthly_share_sql() -> str:
+    return _over_staged("vendor_monthly_share")
+
+
+def borough_monthly_demand_sql() -> str:
+    return _over_staged("borough_monthly_demand")
+
+
 def _over_raw(name: str) -> str:
     return _read(name).replace("{raw_trips}", _body(_read("raw_trips")))
 
