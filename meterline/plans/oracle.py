@@ -67,6 +67,46 @@ def borough_monthly_demand_sql() -> str:
     return _over_staged("borough_monthly_demand")
 
 
+def exact_duplicates_sql() -> str:
+    return _over_raw("exact_duplicates")
+
+
+def unknown_zone_trips_sql() -> str:
+    return _over_staged("unknown_zone_trips")
+
+
+def reversal_pairs_sql() -> str:
+    return _over_staged("reversal_pairs")
+
+
+def monthly_tier_changes_sql() -> str:
+    return _over_demand("monthly_tier_changes")
+
+
+def tier_transition_matrix_sql() -> str:
+    return _over_demand("tier_transition_matrix")
+
+
+def zone_demand_growth_sql() -> str:
+    return _over_demand("zone_demand_growth")
+
+
+def high_water_mark_sql() -> str:
+    return _over_staged("high_water_mark")
+
+
+def warehouse_totals_sql() -> str:
+    return _over_staged("warehouse_totals")
+
+
+def tier_net_drift_sql() -> str:
+    return _read("tier_net_drift")
+
+
+def daily_trip_calendar_sql() -> str:
+    return _over_staged("daily_trip_calendar")
+
+
 def _over_raw(name: str) -> str:
     return _read(name).replace("{raw_trips}", _body(_read("raw_trips")))
 
