@@ -107,6 +107,42 @@ def daily_trip_calendar_sql() -> str:
     return _over_staged("daily_trip_calendar")
 
 
+def tier_boundary_margin_sql() -> str:
+    return _over_demand("tier_boundary_margin")
+
+
+def change_sensitivity_sql() -> str:
+    return _over_demand("change_sensitivity")
+
+
+def zone_month_gaps_sql() -> str:
+    return _over_demand("zone_month_gaps")
+
+
+def tier_trend_vs_noise_sql() -> str:
+    return _read("tier_trend_vs_noise")
+
+
+def tier_as_of_sql() -> str:
+    return _read("tier_as_of")
+
+
+def file_audit_sql() -> str:
+    return _over_raw("file_audit")
+
+
+def latest_demand_sql() -> str:
+    return _over_demand("latest_demand")
+
+
+def zone_lookup_sql() -> str:
+    return _read("zone_lookup")
+
+
+def trip_key_conflicts_sql() -> str:
+    return _over_raw("trip_key_conflicts")
+
+
 def _over_raw(name: str) -> str:
     return _read(name).replace("{raw_trips}", _body(_read("raw_trips")))
 
