@@ -215,3 +215,18 @@ def integrity_of(history: DataFrame) -> DataFrame:
 def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Structural problems of the stored tier history; a clean history gives no rows."""
     return integrity_of(tables.tier_history(spark, folder))
+
+
+def current_tiers_of(history: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's open version (the tier in force now) with zone and borough
+    names; a zone id listed twice in the lookup gives two rows."""
+    z = broadcast_if_bounded(zones.select("location_id", "zone", "borough"))
+    open_versions = history.where(F.col("valid_to").isNull())
+    return open_versions.join(z, "location_id", "left").select(
+        "location_id", "zone", "borough", "demand_tier", "month", "trip_count", "valid_from"
+    )
+
+
+def zone_tier_history_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The tier each zone holds now according to the stored history, named."""
+    return current_tiers_of(tables.tier_history(spark, folder), staged_zones(spark, folder))

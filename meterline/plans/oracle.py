@@ -143,6 +143,10 @@ def trip_key_conflicts_sql() -> str:
     return _over_raw("trip_key_conflicts")
 
 
+def current_tiers_sql() -> str:
+    return _read("current_tiers")
+
+
 def _over_raw(name: str) -> str:
     return _read(name).replace("{raw_trips}", _body(_read("raw_trips")))
 
