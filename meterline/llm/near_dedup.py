@@ -6,8 +6,8 @@ how often it occurred before, and keeps them in the order of the text. Texts tha
 on a whole sketch are candidates, and an alignment of their shingles decides.
 
 Within a bucket of equal sketches all texts are aligned with one pivot, never with each
-other. Those unlike the pivot go on to a next round with a pivot of their own, so the
-work follows the number of texts, not of pairs.
+other, so the work follows the number of texts, not of pairs. Those unlike the pivot go
+on to smaller buckets, where texts agree on one more sketch, with pivots of their own.
 """
 
 from __future__ import annotations
@@ -76,7 +76,8 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts.chunks(batches):
         words, at = texts.word_hashes(batch.column("text"))
         found = [_shingles(words[a:b]).astype(np.uint32).tobytes() for a, b in zip(at, at[1:], strict=False)]
-        yield pa.record_batch([batch.column("text_key"), pa.array(found, pa.binary())], names=["text_key", "shingles"])
+        columns = [batch.column("text_key"), batch.column("sketches"), pa.array(found, pa.binary())]
+        yield pa.record_batch(columns, names=["text_key", "sketches", "shingles"])
 
 
 def _alike(matches: int, one: np.ndarray, other: np.ndarray) -> bool:
@@ -114,28 +115,37 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("text_key"), batch.column("pivot"), pa.array(alike, pa.bool_())], names=["text_key", "pivot", "alike"])
 
 
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of buckets that have more than one."""
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return members.join(shared, "bucket").select("bucket", "last", "text_key")
+
+
 def links(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs (text_key, pivot) of similar texts. ``found`` has each text's sketches."""
     nodes = found.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.min("sketches").alias("sketches"))
-    members = nodes.select("text_key", "doc_id", F.explode(F.array_distinct("sketches")).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = stored(members.join(shared, "bucket").select("bucket", "text_key", "doc_id"), "sketch-buckets")
-    wanted = buckets.select("doc_id", "text_key").distinct()
+    members = nodes.select("text_key", F.explode(F.array_distinct("sketches")).alias("bucket"))
+    buckets = stored(_shared(members.withColumn("last", F.col("bucket"))), "sketch-buckets")
+    wanted = nodes.join(buckets.select("text_key").distinct(), "text_key")
     whole = docs.select(_id().alias("doc_id"), text_key().alias("text_key"), "text")
-    chosen = whole.join(wanted, ["doc_id", "text_key"]).select("text_key", "text")
-    shingles = stored(chosen.mapInArrow(_sequences, "text_key long, shingles binary"), "shingles")
-    theirs = shingles.select(F.col("text_key").alias("pivot"), F.col("shingles").alias("pivots"))
-    buckets, total = buckets.select("bucket", "text_key"), None
+    chosen = whole.join(wanted, ["doc_id", "text_key"]).select("text_key", "sketches", "text")
+    known = stored(chosen.mapInArrow(_sequences, "text_key long, sketches array<long>, shingles binary"), "shingles")
+    own = known.select("text_key", F.col("shingles").alias("own"))
+    theirs = known.select(F.col("text_key").alias("pivot"), F.col("shingles").alias("pivots"))
+    total = None
     while not buckets.isEmpty():
         pivots = buckets.groupBy("bucket").agg(F.min("text_key").alias("pivot"))
         paired = buckets.join(pivots, "bucket").where("text_key != pivot")
-        pairs = paired.select("text_key", "pivot").distinct()
-        both = pairs.join(shingles.withColumnRenamed("shingles", "own"), "text_key").join(theirs, "pivot")
+        both = paired.select("text_key", "pivot").distinct().join(own, "text_key").join(theirs, "pivot")
         judged = stored(both.mapInArrow(_verify, "text_key long, pivot long, alike boolean").distinct(), "judged-pairs")
         total = judged.where("alike") if total is None else total.unionByName(judged.where("alike"))
-        rest = paired.join(judged.where("not alike"), ["text_key", "pivot"], "left_semi").select("bucket", "text_key")
-        open_buckets = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        buckets = stored(rest.join(open_buckets, "bucket").select("bucket", "text_key"), "open-buckets")
+        rest = paired.join(judged.where("not alike"), ["text_key", "pivot"], "left_semi")
+        # sketches are added in ascending order, so no set of them makes two buckets
+        finer = rest.join(known.select("text_key", "sketches"), "text_key").select(
+            "text_key", "bucket", F.explode(F.filter("sketches", lambda s: s > F.col("last"))).alias("last")
+        )
+        finer = finer.select("text_key", F.xxhash64("bucket", "last").alias("bucket"), "last").distinct()
+        buckets = stored(_shared(finer), "sketch-buckets")
     empty = docs.sparkSession.createDataFrame([], "text_key long, pivot long")
     return empty if total is None else total.select("text_key", "pivot")
 

@@ -121,8 +121,10 @@ def ablations(ledger_rows: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame
 
 def keep_good(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     """The documents that pass a policy, with all their columns."""
-    judged = _measure(docs, F.struct("*")).withColumn("failures", _failures())
-    return judged.where(passes(policy)).select("row.*")
+    # a filter on the numbered rows stays above the measurements; pushed below them, it
+    # would repeat each one wherever a rule mentions it
+    judged = _measure(docs, F.struct("*")).select("row", _failures().alias("failures"), F.monotonically_increasing_id().alias("number"))
+    return judged.where(passes(policy) & (F.col("number") >= 0)).select("row.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
