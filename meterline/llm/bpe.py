@@ -125,7 +125,10 @@ class _Encoded(dict):
         return found
 
 
-_remembered = lru_cache(maxsize=1)(_Encoded)  # shared by the tasks of a worker
+@lru_cache(maxsize=1)
+def _remembered(table: TokenHash) -> _Encoded:
+    """Encoded pieces, shared by the tasks of a worker."""
+    return _Encoded(table)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
