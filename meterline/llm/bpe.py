@@ -27,7 +27,7 @@ from meterline.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Pieces remembered by a worker before it starts afresh; bounds memory, not results.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 _LOW = (1 << 32) - 1
 
 

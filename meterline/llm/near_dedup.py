@@ -24,11 +24,14 @@ from meterline.llm.tables import read_table, stored, text_key
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Two texts at SIMILARITY agree on a sketch with a chance of about 0.8 ** 4, so the
-# chance that they agree on none of 24 is below one in 100,000.
-SAMPLED, SKETCHES = 4, 24
+# Two texts at SIMILARITY agree on a sketch with a chance of about 0.8 ** 5, so the
+# chance that they agree on none of 30 is below one in 100,000.
+SAMPLED, SKETCHES = 5, 30
+# Texts of few shingles seldom agree on so many. Up to SHORT shingles they also have
+# sketches of two, and they have only those below LEAST.
+SAMPLED_SHORT, SKETCHES_SHORT, LEAST, SHORT = 2, 10, 8, 10
 
-_SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCHES + SKETCHES_SHORT, dtype=np.uint64) | np.uint64(1)
 
 
 def _shingles(words: np.ndarray) -> np.ndarray:
@@ -51,11 +54,14 @@ def sketches(shingles: np.ndarray) -> list[int]:
     if not len(shingles):
         return []
     labelled, found = _labelled(shingles), []
-    for k, seed in enumerate(_SEEDS):
+    first = SKETCHES if len(labelled) < LEAST else 0
+    last = SKETCHES + SKETCHES_SHORT if len(labelled) <= SHORT else SKETCHES
+    for k in range(first, last):
+        seed, size = _SEEDS[k], SAMPLED if k < SKETCHES else SAMPLED_SHORT
         value = labelled * seed
         value ^= value >> np.uint64(29)
         value *= seed
-        least = np.sort(np.argpartition(value, SAMPLED - 1)[:SAMPLED]) if len(value) > SAMPLED else np.arange(len(value))
+        least = np.sort(np.argpartition(value, size - 1)[:size]) if len(value) > size else np.arange(len(value))
         sketch = np.uint64(k)
         for part in labelled[least]:
             sketch = (int(sketch) * 0x9E3779B97F4A7C15 + int(part)) % 2**64 ^ int(sketch) >> 31

@@ -30,7 +30,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 1024
 END_ID = 2
 # Pieces of text that a worker remembers the ids of; bounds memory, not results.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 # Configurations priced for each round of the linear program, and how strongly a
 # length's weight falls as its share is covered.
 PRICED, STEEPNESS = 60, 4.0
