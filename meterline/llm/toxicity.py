@@ -53,7 +53,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def _featurizer(ordinary: bytes, toxic: bytes) -> Callable[[str | None], tuple[float, ...]]:
     """Features of a whole text: bytes saved per window and in the best windows."""
-    plain, both = _compressor(ordinary), _compressor(ordinary + b" " + toxic)
+    # zstandard never matches the last bytes of a dictionary, hence the blanks
+    plain, both = _compressor(ordinary), _compressor(ordinary + b" " + toxic + b" " * 8)
 
     def features(text: str | None) -> tuple[float, ...]:
         saved = np.array([len(plain.compress(w)) - len(both.compress(w)) for w in _windows(text)] or [0])
