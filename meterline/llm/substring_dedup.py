@@ -15,7 +15,6 @@ and every suffix of such a node but the earliest starts a repeat.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
