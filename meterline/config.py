@@ -26,6 +26,3 @@ TIERS = ("Low", "Medium", "High")
 # Calendar dimension: one row per day from the start up to (excluding) the end.
 CALENDAR_START = "2023-01-01"
 CALENDAR_END_EXCLUSIVE = "2025-12-31"
-
-# Largest lookup (rows) that is broadcast to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000

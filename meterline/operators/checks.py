@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import broadcast_if_bounded
 
 
 @dataclass(frozen=True)
@@ -59,9 +58,7 @@ def _set_level_failures(df: DataFrame, check: Check, parents: dict[str, DataFram
         dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         return dup.agg(F.count(F.lit(1)).alias("failures"))
     if check.kind == "relationships":
-        parent = broadcast_if_bounded(
-            parents[check.parent].select(F.col(check.parent_column).alias("_parent_key")).distinct()
-        )
+        parent = parents[check.parent].select(F.col(check.parent_column).alias("_parent_key")).distinct()
         child = df.select(F.col(cols[0]).alias("_child_key")).where(F.col("_child_key").isNotNull())
         orphans = child.join(parent, child["_child_key"] == parent["_parent_key"], "left_anti")
         return orphans.agg(F.count(F.lit(1)).alias("failures"))

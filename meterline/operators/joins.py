@@ -5,25 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.config import BROADCAST_ROW_LIMIT
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast after checking its row count against a bound.
-
-    Lookups such as the zone table are small by nature, but they are data: the
-    count proves the bound before every task receives a copy. Above the bound the
-    frame is returned unmarked and Spark shuffles both sides."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_within(df: DataFrame, rows_at_most: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a derived table for broadcast when its size is bounded by a count the
-    caller already holds (for example one row per landed file, bounded by the
-    landing log's row count), so proving the bound does not recompute the table."""
-    return F.broadcast(df) if rows_at_most <= max_rows else df
-
 
 def prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
     """Select ``keep`` columns renamed with ``prefix`` (for role-playing joins)."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from meterline.config import CALENDAR_END_EXCLUSIVE, CALENDAR_START
 from meterline.functions.numeric import as_money, exact_mean_rounded, exact_ratio_rounded
 from meterline.functions.temporal import date_spine, day_name, is_weekend, month_start
-from meterline.operators.joins import broadcast_if_bounded
 from meterline.plans.models import fct_trips, int_trips_enriched, int_zone_monthly_demand
 from meterline.plans.staging import staged_trips, staged_zones
 
@@ -275,7 +274,7 @@ def airport_pickup_share(spark: SparkSession, folder: str) -> DataFrame:
     zone, and their share. Airport pickups drive the busiest zones' tiers, so
     the share shows how much of a month's demand they carry. A zone id listed
     in the lookup more than once counts as an airport pickup if any listing is."""
-    airports = broadcast_if_bounded(
+    airports = (
         staged_zones(spark, folder)
         .where(F.col("service_zone") == "Airports")
         .select(F.col("location_id").alias("_airport_id"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from meterline.config import MAX_PICKUP
 from meterline.functions.keys import trip_key
 from meterline.functions.temporal import month_text
-from meterline.operators.joins import broadcast_if_bounded
 from meterline.operators.validity import RULES, failed_rules, file_month, is_valid, rule_failures
 from meterline.sources import tables
 from meterline.sources.schemas import RAW_TRIP_SCHEMA
@@ -94,7 +93,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Staged trips whose pickup or dropoff id has no zone row, per side and id."""
     t = staged_trips(spark, folder)
-    known = broadcast_if_bounded(staged_zones(spark, folder).select("location_id").distinct())
+    known = staged_zones(spark, folder).select("location_id").distinct()
     sides = []
     for side, col in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
         counts = (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.numeric import as_money, exact_mean_rounded
-from meterline.operators.joins import broadcast_if_bounded
 from meterline.operators.tiers import assign_tiers
 from meterline.sources.schemas import DEMAND_COLUMNS
 
@@ -121,7 +120,7 @@ def demand_summary(demand: DataFrame, zones: DataFrame) -> DataFrame:
     """Monthly demand with zone and borough names (left join: unknown ids get
     NULL names; an id listed twice gives two rows), busiest zone first within each
     month. The zone id is not output."""
-    z = broadcast_if_bounded(zones.select("location_id", "zone", "borough"))
+    z = zones.select("location_id", "zone", "borough")
     return (
         demand.join(z, "location_id", "left")
         .select(

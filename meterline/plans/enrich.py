@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.numeric import tip_percentage
 from meterline.functions.temporal import minute_boundaries, month_start
-from meterline.operators.joins import broadcast_if_bounded, prefixed
+from meterline.operators.joins import prefixed
 from meterline.sources.schemas import STAGED_COLUMNS
 
 
@@ -26,16 +26,14 @@ def trip_measures(trips: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def enrich_trips(
-    trips: DataFrame, zones: DataFrame, zones_checked: bool = False, extra: tuple[str, ...] = ()
+    trips: DataFrame, zones: DataFrame, extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """Join the zone lookup twice, as pickup and as dropoff zone.
 
     Left joins: an unknown id keeps the trip with NULL names; an id listed twice
-    in the lookup yields one row per listing. The lookup is broadcast after its
-    size is checked, so the trip side is never shuffled for these joins.
-    ``zones_checked`` says the caller has already checked and marked it."""
+    in the lookup yields one row per listing. Spark broadcasts
+    the lookup while it is small, and then never shuffles the trips for it."""
     z = zones.select("location_id", "borough", "zone")
-    z = z if zones_checked else broadcast_if_bounded(z)
     pu = prefixed(z, "pu_", ["location_id", "borough", "zone"])
     do = prefixed(z, "do_", ["location_id", "borough", "zone"])
     m = trip_measures(trips, extra)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.numeric import exact_ratio_rounded
-from meterline.operators.joins import broadcast_if_bounded
 from meterline.operators.tiers import tier_rank
 from meterline.plans.models import fct_trips
 from meterline.plans.staging import staged_zones
@@ -96,7 +95,7 @@ def paths_of(history: DataFrame, zones: DataFrame) -> DataFrame:
         ).alias("path"),
         (F.count(F.lit(1)) - 1).alias("changes"),
     )
-    z = broadcast_if_bounded(zones.select("location_id", "zone", "borough"))
+    z = zones.select("location_id", "zone", "borough")
     return (
         per_zone.join(z, "location_id", "left")
         .select("location_id", "zone", "borough", "path", F.col("changes").cast("long").alias("changes"))
@@ -220,7 +219,7 @@ def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def current_tiers_of(history: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's open version (the tier in force now) with zone and borough
     names; a zone id listed twice in the lookup gives two rows."""
-    z = broadcast_if_bounded(zones.select("location_id", "zone", "borough"))
+    z = zones.select("location_id", "zone", "borough")
     open_versions = history.where(F.col("valid_to").isNull())
     return open_versions.join(z, "location_id", "left").select(
         "location_id", "zone", "borough", "demand_tier", "month", "trip_count", "valid_from"

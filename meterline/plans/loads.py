@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.config import MAX_PICKUP
-from meterline.operators.incremental import after_mark, read_mark, split_by_landing, sync_layout, upsert_by_key
 from meterline.functions.temporal import month_text
+from meterline.operators.incremental import after_mark, read_mark, split_by_landing, sync_layout, upsert_by_key
 from meterline.operators.validity import file_month
 from meterline.plans.staging import stage_trips, stage_zones
 from meterline.session import new_run_folder
@@ -34,6 +34,21 @@ def full_refresh(raw: DataFrame, path: str, max_pickup: str = MAX_PICKUP) -> Non
     sinks.write_trips(stage_trips(raw, max_pickup), path, mode="overwrite")
 
 
+def sync_stored_columns(spark: SparkSession, path: str) -> None:
+    """Rewrite stored trips of an older layout in the current one; a table that
+    already has the current columns and types is left alone."""
+    if not sinks.path_exists(spark, path) or not sinks.stored_months(spark, path):
+        return
+    stored = spark.read.parquet(path)
+    layout = {f.name: f.dataType for f in stored.schema if f.name != sinks.MONTH_PARTITION}
+    if layout == {f.name: f.dataType for f in STAGED_TRIP_SCHEMA}:
+        return
+    # a table can't be read while it is replaced, so the new layout is stored first
+    copy = os.path.join(new_run_folder(spark, "column-sync"), "stg_trips")
+    sinks.write_trips(sync_layout(stored.drop(sinks.MONTH_PARTITION), STAGED_TRIP_SCHEMA), copy)
+    sinks.write_trips(sinks.read_trips(spark, copy), path, mode="overwrite")
+
+
 def incremental_load(
     spark: SparkSession, raw_batch: DataFrame, path: str, max_pickup: str = MAX_PICKUP
 ) -> int | None:
@@ -42,6 +57,7 @@ def incremental_load(
     with a stored row (all stored pickups are at or before the mark): the upsert
     by key is an append and stored months are never rewritten. Rerunning the same
     batch adds nothing. Returns nothing useful; the table is at ``path``."""
+    sync_stored_columns(spark, path)
     mark = sinks.read_stored_mark(spark, path)
     fresh = after_mark(raw_batch, mark, "tpep_pickup_datetime")
     sinks.write_trips(stage_trips(fresh, max_pickup), path, mode="append")
@@ -100,10 +116,13 @@ def trips_schema_sync(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_trips(spark, new_path)
 
 
-def replace_month(raw_of_month: DataFrame, path: str, max_pickup: str = MAX_PICKUP) -> None:
-    """Replace the stored months present in the staged rows of ``raw_of_month``
-    (dynamic partition overwrite); other months' files stay untouched."""
-    sinks.write_trips(stage_trips(raw_of_month, max_pickup), path, mode="replace_months")
+def replace_month(raw_of_month: DataFrame, path: str, month: str, max_pickup: str = MAX_PICKUP) -> None:
+    """Replace the stored ``month`` (yyyy-MM) by the staged rows of ``raw_of_month``
+    that were picked up in it. With no such row the month ends up empty; other
+    months' files stay untouched."""
+    staged = stage_trips(raw_of_month, max_pickup)
+    in_month = staged.where(month_text(F.col("pickup_datetime")) == month)
+    in_month.write.mode("overwrite").parquet(os.path.join(path, f"{sinks.MONTH_PARTITION}={month}"))
 
 
 def backfill_month_replace(spark: SparkSession, folder: str, month: str = "2024-03") -> DataFrame:
@@ -114,7 +133,7 @@ def backfill_month_replace(spark: SparkSession, folder: str, month: str = "2024-
     redelivered = F.col("source_file").contains("/redelivered/") & claimed
     out = os.path.join(new_run_folder(spark, "backfill"), "stg_trips")
     full_refresh(raw.where(~redelivered), out)
-    replace_month(raw.where(claimed), out)
+    replace_month(raw.where(claimed), out, month)
     return sinks.read_trips(spark, out)
 
 

@@ -18,7 +18,6 @@ from meterline.functions.numeric import as_money, exact_mean_rounded, tip_percen
 from meterline.functions.temporal import day_name, is_weekend, minute_boundaries, month_start, month_text, ntz
 from meterline.operators.checks import Check, run_checks
 from meterline.operators.incremental import after_mark, read_mark, split_by_landing
-from meterline.operators.joins import broadcast_if_bounded
 from meterline.operators.tiers import assign_tiers, tier_label
 from meterline.operators.validity import file_month, rule_failures
 from meterline.plans import demand as D
@@ -151,7 +150,7 @@ def join_role_playing(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_left_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly demand with zone and borough names (left join, unordered)."""
-    z = broadcast_if_bounded(staged_zones(spark, folder).select("location_id", "zone", "borough"))
+    z = staged_zones(spark, folder).select("location_id", "zone", "borough")
     return int_zone_monthly_demand(spark, folder).join(z, "location_id", "left")
 
 

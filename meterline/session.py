@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,17 +29,10 @@ def build_session(master: str | None = None, app_name: str = "meterline") -> Spa
 def storage_root(spark: SparkSession) -> str:
     """The shared folder that holds stored tables and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only where that is unset (local
-    runs and tests) a private temporary folder is created and registered."""
+    It is the cluster's ``spark.checkpoint.dir`` or, where that is unset, the
+    session's warehouse folder, which a cluster keeps on shared storage too."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    local = tempfile.mkdtemp(prefix="meterline-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    return configured or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:

@@ -122,9 +122,22 @@ class TripStreamLoader:
         staged = stage_trips(batch_df, self.max_pickup).withColumn(
             "month", month_text(F.col("pickup_datetime"))
         )
-        # Kept for the two passes below (months, then the write); if cached
-        # blocks are lost, Spark recomputes them from the batch's files.
-        staged = staged.persist()
+        # Kept for two passes (months, then the write); if cached blocks are
+        # lost, Spark recomputes them from the batch's files.
+        kept = staged.persist()
+        try:
+            self._store(kept, batch_id)
+        finally:
+            kept.unpersist()
+        if self.zones is not None:
+            added = read_batched_trips(self.spark, self.trips).where(F.col("batch") == batch_id)
+            batch_stats = D.zone_month_stats(enrich_trips(added.select(*STAGED_TRIP_SCHEMA.fieldNames()), self.zones))
+            prev = self._latest_stats_before(batch_id)
+            stats = batch_stats if prev is None else D.add_stats(prev, batch_stats)
+            stats.write.mode("overwrite").parquet(self.stats(batch_id))
+
+    def _store(self, staged: DataFrame, batch_id: int) -> None:
+        """Write the batch's trips whose key no earlier batch has stored."""
         if sinks.path_exists(self.spark, self.trips):
             # A trip key pins its pickup month, so only stored months that this
             # batch touches can hold its keys; the others are pruned unread.
@@ -140,13 +153,6 @@ class TripStreamLoader:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.trips)
         )
-        staged.unpersist()
-        if self.zones is not None:
-            added = read_batched_trips(self.spark, self.trips).where(F.col("batch") == batch_id)
-            batch_stats = D.zone_month_stats(enrich_trips(added.select(*STAGED_TRIP_SCHEMA.fieldNames()), self.zones))
-            prev = self._latest_stats_before(batch_id)
-            stats = batch_stats if prev is None else D.add_stats(prev, batch_stats)
-            stats.write.mode("overwrite").parquet(self.stats(batch_id))
 
     def stored_trips(self) -> DataFrame:
         if not sinks.path_exists(self.spark, self.trips):

@@ -8,10 +8,12 @@ import os
 from pyspark.sql import functions as F
 
 from meterline.functions.temporal import month_text
+from meterline.operators.incremental import sync_layout
+from meterline.operators.validity import file_month
 from meterline.plans import loads
-from meterline.plans.staging import staged_trips
+from meterline.plans.staging import stage_trips, staged_trips
 from meterline.sources import sinks, tables
-from meterline.sources.schemas import STAGED_COLUMNS
+from meterline.sources.schemas import LEGACY_STAGED_SCHEMA, STAGED_COLUMNS
 from tests.rows import frame, trip
 
 
@@ -81,7 +83,7 @@ def test_backfill_touches_only_its_month(spark, small, scratch):
         if n.startswith("month=") and n != "month=2024-03"
     }
     fm = F.regexp_extract("source_file", r"yellow_tripdata_(\d{4}-\d{2})\.parquet", 1)
-    loads.replace_month(raw.where(fm == "2024-03"), path)
+    loads.replace_month(raw.where(fm == "2024-03"), path, "2024-03")
     after = {n: sorted(os.listdir(os.path.join(path, n))) for n in before}
     assert before == after
 
@@ -119,3 +121,30 @@ def test_writers_refuse_to_replace_foreign_folders(spark, scratch):
     with pytest.raises(ValueError):
         sinks.write_table(spark.range(1), foreign)
     assert os.path.exists(os.path.join(foreign, "keep.txt"))
+
+
+def test_backfill_clears_a_month_without_valid_rows(spark, small, scratch):
+    raw = tables.raw_trips(spark, small)
+    path = f"{scratch}/stg_trips"
+    loads.full_refresh(raw, path)
+    before = {r.month: r.n for r in _rows_by_month(sinks.read_trips(spark, path))}
+    loads.replace_month(raw.where("trip_distance < 0"), path, "2024-03")
+    after = {r.month: r.n for r in _rows_by_month(sinks.read_trips(spark, path))}
+    assert before.pop("2024-03") > 0 and after == before
+
+
+def test_load_onto_an_older_layout_syncs_the_columns(spark, small, scratch):
+    raw = tables.raw_trips(spark, small)
+    path = f"{scratch}/stg_trips"
+    month = file_month(F.col("source_file"))
+    staged = stage_trips(raw.where(month <= "2024-01"))
+    sinks.write_trips(sync_layout(staged, LEGACY_STAGED_SCHEMA), path)
+    loads.incremental_load(spark, raw.where(month == "2024-02"), path)
+    stored = sinks.read_trips(spark, path)
+    mark = staged.agg(F.max("pickup_datetime")).first()[0]
+    later = stage_trips(raw.where((month == "2024-02") & (F.col("tpep_pickup_datetime") > F.lit(mark))))
+    assert stored.select("trip_id").distinct().count() == stored.count() == staged.count() + later.count()
+
+
+def _rows_by_month(trips):
+    return trips.groupBy(F.date_format("pickup_datetime", "yyyy-MM").alias("month")).agg(F.count("*").alias("n")).collect()

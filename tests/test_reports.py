@@ -110,13 +110,18 @@ def test_forecast_is_recent_mean(spark):
     rows += [(2, dt.datetime(2024, 8, 1), 7, 1.0, 1.0, "Low")]
     d = spark.createDataFrame(rows, "location_id int, month timestamp_ntz, trip_count long, avg_fare double, avg_trip_duration_minutes double, demand_tier string")
     got = {r.location_id: r for r in learn.forecast_from_demand(d).collect()}
-    # Last month is August: the six-month window is March to August.
-    assert got[1].forecast_trip_count == math.floor((12 + 17) / 2 + 0.5) and got[1].months_used == 2
-    assert abs(got[1].trend_per_month - np.polyfit([-5, -3], [12, 17], 1)[0]) < 1e-9
+    # Last month is August: the six-month window is March to August, with four empty months.
+    assert got[1].forecast_trip_count == math.floor((12 + 17) / 6 + 0.5) and got[1].months_used == 6
+    assert abs(got[1].trend_per_month - np.polyfit(range(-7, 1), [50, 10, 12, 0, 17, 0, 0, 0], 1)[0]) < 1e-9
     assert got[2].forecast_trip_count == 7
     assert got[1].forecast_month == dt.datetime(2024, 9, 1)
 
 
+def test_every_zone_with_history_is_forecast(spark, small):
+    demand = models.int_zone_monthly_demand(spark, small)
+    assert learn.forecast_from_demand(demand).count() == demand.select("location_id").distinct().count()
+
+
 def test_forecast_beats_last_value_on_held_out_months(spark, medium):
     model, naive = learn.forecast_holdout_errors(models.int_zone_monthly_demand(spark, medium))
     assert model < naive
