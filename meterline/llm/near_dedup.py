@@ -8,6 +8,7 @@ on a whole sketch are candidates, and an alignment of their shingles decides.
 Within a bucket of equal sketches all texts are aligned with one pivot, never with each
 other, so the work follows the number of texts, not of pairs. Those unlike the pivot go
 on to smaller buckets, where texts agree on one more sketch, with pivots of their own.
+There one text stands for all of its class, as links within a class change nothing.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from meterline.llm.tables import read_table, stored, text_key
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Two texts at SIMILARITY agree on a sketch with a chance of about 0.8 ** 5, so the
-# chance that they agree on none of 30 is below one in 100,000.
-SAMPLED, SKETCHES = 5, 30
-# Texts of few shingles seldom agree on so many. Up to SHORT shingles they also have
-# sketches of two, and they have only those below LEAST.
-SAMPLED_SHORT, SKETCHES_SHORT, LEAST, SHORT = 2, 10, 8, 10
+# Two texts at SIMILARITY agree on a sketch with a chance of about 0.8 ** 8, so the
+# chance that they agree on none of 64 is below one in 100,000.
+SAMPLED, SKETCHES = 8, 64
+# Texts of few shingles seldom agree on so many, so those of up to SHORT shingles have
+# smaller sketches. From LEAST shingles on they have both kinds: of two similar texts the
+# shorter one has at least SIMILARITY times the shingles, so they share one kind.
+SAMPLED_SHORT, SKETCHES_SHORT, LEAST, SHORT = 3, 20, 32, 40
+# Hashes worked on at once; bounds memory for long texts.
+BLOCK = 1 << 18
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCHES + SKETCHES_SHORT, dtype=np.uint64) | np.uint64(1)
 
@@ -49,24 +53,33 @@ def _labelled(shingles: np.ndarray) -> np.ndarray:
     return texts.join_hashes(shingles, before)
 
 
-def sketches(shingles: np.ndarray) -> list[int]:
-    """One hash for each sketch, of its shingles in the order of the text."""
-    if not len(shingles):
-        return []
-    labelled, found = _labelled(shingles), []
-    first = SKETCHES if len(labelled) < LEAST else 0
-    last = SKETCHES + SKETCHES_SHORT if len(labelled) <= SHORT else SKETCHES
-    for k in range(first, last):
-        seed, size = _SEEDS[k], SAMPLED if k < SKETCHES else SAMPLED_SHORT
+def _ordered_least(labelled: np.ndarray, seeds: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """For each seed, a hash of the ``size`` shingles that it ranks least, in text order."""
+    step = max(1, BLOCK // len(labelled))
+    for at in range(0, len(seeds), step):
+        seed = seeds[at : at + step, None]
         value = labelled * seed
         value ^= value >> np.uint64(29)
         value *= seed
-        least = np.sort(np.argpartition(value, size - 1)[:size]) if len(value) > size else np.arange(len(value))
-        sketch = np.uint64(k)
-        for part in labelled[least]:
-            sketch = (int(sketch) * 0x9E3779B97F4A7C15 + int(part)) % 2**64 ^ int(sketch) >> 31
-        found.append(sketch - 2**64 if sketch >= 2**63 else sketch)
-    return found
+        if len(labelled) > size:
+            value = np.argpartition(value, size - 1, axis=1)[:, :size]
+            chosen = labelled[np.sort(value, axis=1)]
+        else:
+            chosen = np.broadcast_to(labelled, value.shape)
+        sketch = seed[:, 0]
+        for part in chosen.T:
+            sketch = texts.join_hashes(sketch, part)
+        yield sketch
+
+
+def sketches(shingles: np.ndarray) -> np.ndarray:
+    """One hash for each sketch, of its shingles in the order of the text."""
+    labelled, found = _labelled(shingles) if len(shingles) else shingles, [np.zeros(0, np.uint64)]
+    if len(labelled) >= LEAST:
+        found += _ordered_least(labelled, _SEEDS[:SKETCHES], SAMPLED)
+    if 0 < len(labelled) <= SHORT:
+        found += _ordered_least(labelled, _SEEDS[SKETCHES:], SAMPLED_SHORT)
+    return np.concatenate(found).view(np.int64)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +95,7 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts.chunks(batches):
         words, at = texts.word_hashes(batch.column("text"))
         found = [_shingles(words[a:b]).astype(np.uint32).tobytes() for a, b in zip(at, at[1:], strict=False)]
-        columns = [batch.column("text_key"), batch.column("sketches"), pa.array(found, pa.binary())]
-        yield pa.record_batch(columns, names=["text_key", "sketches", "shingles"])
+        yield pa.record_batch([batch.column("text_key"), pa.array(found, pa.binary())], names=["text_key", "shingles"])
 
 
 def _alike(matches: int, one: np.ndarray, other: np.ndarray) -> bool:
@@ -121,39 +133,47 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("text_key"), batch.column("pivot"), pa.array(alike, pa.bool_())], names=["text_key", "pivot", "alike"])
 
 
-def _shared(members: DataFrame) -> DataFrame:
-    """The members of buckets that have more than one."""
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return members.join(shared, "bucket").select("bucket", "last", "text_key")
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """The members of buckets that have more than one, each with its bucket's pivot."""
+    ends = members.groupBy("bucket").agg(F.min("text_key").alias("pivot"), F.max("text_key").alias("end"))
+    return members.join(ends.where("pivot != end").drop("end"), "bucket")
 
 
-def links(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (text_key, pivot) of similar texts. ``found`` has each text's sketches."""
+def classes(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """text_key and label of texts that are like another one; a class has one label.
+    ``found`` has each text's sketches."""
     nodes = found.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.min("sketches").alias("sketches"))
     members = nodes.select("text_key", F.explode(F.array_distinct("sketches")).alias("bucket"))
-    buckets = stored(_shared(members.withColumn("last", F.col("bucket"))), "sketch-buckets")
-    wanted = nodes.join(buckets.select("text_key").distinct(), "text_key")
+    buckets = stored(_with_pivots(members.withColumn("last", F.col("bucket"))), "sketch-buckets")
+    # only sketches that another text has too can make a smaller bucket
+    shared = buckets.groupBy("text_key").agg(F.collect_set("last").alias("shared"))
+    first = found.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).join(shared.select("text_key"), "text_key")
     whole = docs.select(_id().alias("doc_id"), text_key().alias("text_key"), "text")
-    chosen = whole.join(wanted, ["doc_id", "text_key"]).select("text_key", "sketches", "text")
-    known = stored(chosen.mapInArrow(_sequences, "text_key long, sketches array<long>, shingles binary"), "shingles")
+    chosen = whole.join(first, ["doc_id", "text_key"], "left_semi").select("text_key", "text")
+    known = stored(chosen.mapInArrow(_sequences, "text_key long, shingles binary"), "shingles")
     own = known.select("text_key", F.col("shingles").alias("own"))
     theirs = known.select(F.col("text_key").alias("pivot"), F.col("shingles").alias("pivots"))
-    total = None
+    labels = docs.sparkSession.createDataFrame([], "text_key long, label long")
+    links = None
     while not buckets.isEmpty():
-        pivots = buckets.groupBy("bucket").agg(F.min("text_key").alias("pivot"))
-        paired = buckets.join(pivots, "bucket").where("text_key != pivot")
+        paired = buckets.where("text_key != pivot")
         both = paired.select("text_key", "pivot").distinct().join(own, "text_key").join(theirs, "pivot")
         judged = stored(both.mapInArrow(_verify, "text_key long, pivot long, alike boolean").distinct(), "judged-pairs")
-        total = judged.where("alike") if total is None else total.unionByName(judged.where("alike"))
-        rest = paired.join(judged.where("not alike"), ["text_key", "pivot"], "left_semi")
+        alike = judged.where("alike").select("text_key", "pivot")
+        links = alike if links is None else links.unionByName(alike)
+        labels = components(links)
+        rest = paired.join(judged.where("not alike"), ["text_key", "pivot"], "left_semi").join(labels, "text_key", "left")
+        label = F.coalesce("label", "text_key").alias("label")
+        # which text stands for its class differs from bucket to bucket
+        one = F.min_by("text_key", F.xxhash64("text_key", "bucket")).alias("text_key")
+        rest = rest.groupBy("bucket", "last", label).agg(one)
         # sketches are added in ascending order, so no set of them makes two buckets
-        finer = rest.join(known.select("text_key", "sketches"), "text_key").select(
-            "text_key", "bucket", F.explode(F.filter("sketches", lambda s: s > F.col("last"))).alias("last")
+        finer = rest.join(shared, "text_key").select(
+            "text_key", "bucket", F.explode(F.filter("shared", lambda s: s > F.col("last"))).alias("last")
         )
-        finer = finer.select("text_key", F.xxhash64("bucket", "last").alias("bucket"), "last").distinct()
-        buckets = stored(_shared(finer), "sketch-buckets")
-    empty = docs.sparkSession.createDataFrame([], "text_key long, pivot long")
-    return empty if total is None else total.select("text_key", "pivot")
+        finer = finer.select("text_key", F.xxhash64("bucket", "last").alias("bucket"), "last")
+        buckets = stored(_with_pivots(finer), "sketch-buckets")
+    return labels
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -186,7 +206,7 @@ def groups(docs: DataFrame) -> DataFrame:
     texts_ = docs.withColumn("text", F.coalesce("text", F.lit("")))
     rows = texts_.select(_id().alias("doc_id"), text_key().alias("text_key"), "text")
     found = stored(rows.mapInArrow(_sketch, "doc_id long, text_key long, sketches array<long>"), "sketches")
-    labels = components(links(texts_, found))
+    labels = classes(texts_, found)
     marked = found.select("doc_id", "text_key").join(labels, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
     first = marked.groupBy("label").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     return marked.join(first, "label").select("doc_id", "text_key", F.col("first.doc_id").alias("class_id"), F.col("first.text_key").alias("class_key"))
