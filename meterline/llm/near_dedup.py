@@ -134,9 +134,15 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members of buckets that have more than one, each with its bucket's pivot."""
-    ends = members.groupBy("bucket").agg(F.min("text_key").alias("pivot"), F.max("text_key").alias("end"))
-    return members.join(ends.where("pivot != end").drop("end"), "bucket")
+    """The members of buckets that have more than one, each with its bucket's pivot: the
+    text that shares sketches with the most others, as many edits of one text are like
+    that text but not like each other."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, "bucket"), "shared-sketches")
+    weights = shared.groupBy("text_key").agg(F.sum("size").alias("weight"))
+    most = F.max(F.struct("weight", "text_key")).alias("most")
+    pivots = shared.join(weights, "text_key").groupBy("bucket").agg(most).select("bucket", F.col("most.text_key").alias("pivot"))
+    return shared.drop("size").join(pivots, "bucket")
 
 
 def classes(docs: DataFrame, found: DataFrame) -> DataFrame:
