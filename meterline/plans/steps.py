@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.config import ACCEPTED_PAYMENT_TYPES, ACCEPTED_VENDOR_IDS, MAX_PICKUP, TIERS
 from meterline.functions.keys import trip_key
@@ -28,22 +29,23 @@ from meterline.plans.staging import stage_trips, staged_trips, staged_zones
 from meterline.session import new_run_folder
 from meterline.sources import sinks, tables
 from meterline.sources.lookups import read_zone_lookup
-from meterline.sources.schemas import RAW_TRIP_SCHEMA, STAGED_RENAMES
-from meterline.sources.trips import read_drop
+from meterline.sources.schemas import LEGACY_TRIP_SCHEMA, RAW_TRIP_SCHEMA, STAGED_RENAMES
+from meterline.sources.trips import read_drop, union_layouts
 
 # --- sources and sinks -------------------------------------------------------
 
 
 def scan_parquet_glob(spark: SparkSession, folder: str) -> DataFrame:
-    """All current-layout drops matched by a path or glob, read as one relation
-    with an explicit schema."""
-    return read_drop(spark, os.path.join(folder, "trip_records.parquet"), RAW_TRIP_SCHEMA)
+    """All drops of both layouts, read as one relation with explicit schemas."""
+    return scan_source_file(spark, folder).drop("scanned_file")
 
 
 def scan_source_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows with the path of the file the scan read them from."""
-    df = spark.read.schema(RAW_TRIP_SCHEMA).parquet(os.path.join(folder, "trip_records.parquet"))
-    return df.select("*", F.col("_metadata.file_path").alias("scanned_file"))
+    """Raw rows of both layouts with the path of the file the scan read them from."""
+    inputs = tables.InputFolder(folder)
+    drops = ((inputs.current_trips, RAW_TRIP_SCHEMA), (inputs.legacy_trips, LEGACY_TRIP_SCHEMA))
+    frames = [read_drop(spark, path, schema).withColumn("scanned_file", F.col("_metadata.file_path")) for path, schema in drops]
+    return union_layouts(frames, T.StructType([*RAW_TRIP_SCHEMA.fields, T.StructField("scanned_file", T.StringType())]))
 
 
 def scan_csv_header(spark: SparkSession, folder: str) -> DataFrame:

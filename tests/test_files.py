@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.plans import steps
 from meterline.plans.staging import stage_trips, staged_trips
 from meterline.sources import tables
 from meterline.sources.schemas import LEGACY_TRIP_SCHEMA, RAW_TRIP_SCHEMA
@@ -47,3 +48,12 @@ def test_monthly_files_stage_like_the_tables(spark, small, scratch):
     assert got == want
     paths = {r.source_file for r in raw.select("source_file").distinct().collect()}
     assert any("yellow_tripdata_2024_07.parquet" in p for p in paths)
+
+
+def test_scans_read_the_drops_of_both_layouts(spark, small):
+    names = ("trip_records", "trip_records_legacy")
+    stored = {n: spark.read.parquet(os.path.join(small, f"{n}.parquet")).count() for n in names}
+    assert steps.scan_parquet_glob(spark, small).count() == sum(stored.values())
+    found = steps.scan_source_file(spark, small).groupBy("scanned_file").count().collect()
+    for name, rows in stored.items():
+        assert sum(r["count"] for r in found if f"/{name}.parquet" in r.scanned_file) == rows
