@@ -85,12 +85,19 @@ def test_passages(docs, none, made):
 
 
 def test_lines(docs, none, made):
-    lines = _removed(made, lambda t: [x for x in t.split("\n") if re.search(WORD, x)], 2)
-    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.deduplicated(docs).collect()}
-    assert got == {i: ("\n".join(u), n, gone) for i, (u, n, gone) in lines.items()}
+    for size, options in ((1, {}), (2, {"min_lines": 2}), (3, {"min_lines": 3})):
+        lines = _removed(made, lambda t: [x for x in t.split("\n") if re.search(WORD, x)], size)
+        got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.deduplicated(docs, **options).collect()}
+        assert got == {i: ("\n".join(u), n, gone) for i, (u, n, gone) in lines.items()}
     assert line_dedup.drop_lines(docs).columns == docs.columns and line_dedup.drop_lines(none).count() == 0
 
 
+def test_a_repeated_line_goes_whatever_its_neighbours(spark):
+    rows = [(1, "first\nshared line\nsecond"), (2, "third\nshared line\nfourth"), (3, "shared line")]
+    found = line_dedup.drop_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "third\nfourth"}
+
+
 def test_near_copies(docs, none, made):
     texts = {i: t or "" for i, t in made.items()}
     classes = {r.doc_id: r.class_id for r in near_dedup.groups(docs).collect()}
