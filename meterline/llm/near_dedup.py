@@ -5,10 +5,11 @@ shingles with the least hashes under one of SKETCHES hash functions, each labell
 how often it occurred before, and keeps them in the order of the text. Texts that agree
 on a whole sketch are candidates, and an alignment of their shingles decides.
 
-Within a bucket of equal sketches all texts are aligned with one pivot, never with each
-other, so the work follows the number of texts, not of pairs. Those unlike the pivot go
-on to smaller buckets, where texts agree on one more sketch, with pivots of their own.
-There one text stands for all of its class, as links within a class change nothing.
+Within a bucket of equal sketches all texts are first aligned with one pivot, which
+links most of them into classes. Links within a class change nothing, but a text may be
+like a single member of another class. So every two texts of a bucket that are still in
+different classes are compared as well: large buckets in blocks, where counting common
+shingles leaves few pairs to align.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SAMPLED, SKETCHES = 8, 64
 SAMPLED_SHORT, SKETCHES_SHORT, LEAST, SHORT = 3, 20, 32, 40
 # Hashes worked on at once; bounds memory for long texts.
 BLOCK = 1 << 18
+# Texts of a bucket that one task compares with those of other classes, about.
+TOGETHER = 512
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCHES + SKETCHES_SHORT, dtype=np.uint64) | np.uint64(1)
 
@@ -145,41 +148,75 @@ def _with_pivots(members: DataFrame) -> DataFrame:
     return shared.drop("size").join(pivots, "bucket")
 
 
+def _links_between(table: pa.Table) -> pa.Table:
+    """Links between texts of different classes in one block of a bucket. Texts that
+    visit the block are compared with those at home there; of two visiting texts, the
+    one with the greater key counts as at home. Once a link joins two classes, they are
+    one."""
+    keys, labels = table.column("text_key").to_numpy(), table.column("label").to_numpy().copy()
+    visits, home = (np.array(table.column(name).to_pylist(), bool) for name in ("visits", "home"))
+    own = [np.frombuffer(s.as_py(), np.uint32) for s in table.column("own")]
+    sizes, at_home, found = np.array([len(s) for s in own]), np.flatnonzero(home), []
+    numbers = np.unique(np.concatenate([_labelled(s.astype(np.uint64)) for s in own]), return_inverse=True)[1]
+    parts = np.split(numbers, np.cumsum(sizes)[:-1])
+    if len(at_home):
+        there, starts = np.concatenate([parts[k] for k in at_home]), np.cumsum(sizes[at_home]) - sizes[at_home]
+        has = np.zeros(numbers.max() + 1, bool)
+        for one in np.flatnonzero(visits):
+            has[parts[one]] = True
+            common = np.add.reduceat(has[there], starts, dtype=np.int64)
+            has[parts[one]] = False
+            near = common >= SIMILARITY * (sizes[one] + sizes[at_home] - common)
+            near &= (labels[at_home] != labels[one]) & (~visits[at_home] | (keys[at_home] > keys[one]))
+            for other in at_home[near]:
+                if labels[other] != labels[one] and similar(own[one], own[other]):
+                    found.append((keys[one], keys[other]))
+                    labels[labels == labels[other]] = labels[one]
+    one, other = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"text_key": pa.array(one), "pivot": pa.array(other)})
+
+
+def _across_classes(paired: DataFrame, labels: DataFrame, own: DataFrame) -> DataFrame:
+    """Links between texts that share a bucket but not a class. ``paired`` has the
+    texts of each bucket without its pivot, which was compared with all of them.
+
+    Each text is at home in one block of its bucket. Those outside the bucket's largest
+    class visit all blocks, so that they meet every text of another class."""
+    rest = paired.join(labels, "text_key", "left").select("bucket", "text_key", F.coalesce("label", "text_key").alias("label"))
+    sizes = rest.groupBy("bucket", "label").agg(F.count("*").alias("size"))
+    largest = F.max(F.struct("size", "label"))["label"].alias("largest")
+    blocks = F.ceil(F.sum("size") / TOGETHER).alias("blocks")
+    mixed = sizes.groupBy("bucket").agg(largest, blocks, F.count("*").alias("classes")).where("classes > 1")
+    placed = rest.join(mixed, "bucket").select(
+        "bucket", "text_key", "label", "blocks", (F.col("label") != F.col("largest")).alias("visits"),
+        F.pmod(F.xxhash64("text_key", "bucket"), F.col("blocks")).alias("at"),
+    )
+    to = F.when(F.col("visits"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("at"))
+    met = placed.withColumn("block", F.explode(to)).withColumn("home", F.col("block") == F.col("at"))
+    met = met.select("bucket", "block", "text_key", "label", "visits", "home").join(own, "text_key")
+    return met.groupBy("bucket", "block").applyInArrow(_links_between, "text_key long, pivot long")
+
+
 def classes(docs: DataFrame, found: DataFrame) -> DataFrame:
     """text_key and label of texts that are like another one; a class has one label.
     ``found`` has each text's sketches."""
     nodes = found.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.min("sketches").alias("sketches"))
     members = nodes.select("text_key", F.explode(F.array_distinct("sketches")).alias("bucket"))
-    buckets = stored(_with_pivots(members.withColumn("last", F.col("bucket"))), "sketch-buckets")
-    # only sketches that another text has too can make a smaller bucket
-    shared = buckets.groupBy("text_key").agg(F.collect_set("last").alias("shared"))
-    first = found.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).join(shared.select("text_key"), "text_key")
+    buckets = stored(_with_pivots(members), "sketch-buckets")
+    shared = buckets.select("text_key").distinct()
+    first = found.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).join(shared, "text_key")
     whole = docs.select(_id().alias("doc_id"), text_key().alias("text_key"), "text")
     chosen = whole.join(first, ["doc_id", "text_key"], "left_semi").select("text_key", "text")
-    known = stored(chosen.mapInArrow(_sequences, "text_key long, shingles binary"), "shingles")
+    known = stored(chosen.mapInArrow(_sequences, "text_key long, shingles binary").dropDuplicates(["text_key"]), "shingles")
     own = known.select("text_key", F.col("shingles").alias("own"))
     theirs = known.select(F.col("text_key").alias("pivot"), F.col("shingles").alias("pivots"))
-    labels = docs.sparkSession.createDataFrame([], "text_key long, label long")
-    links = None
-    while not buckets.isEmpty():
-        paired = buckets.where("text_key != pivot")
-        both = paired.select("text_key", "pivot").distinct().join(own, "text_key").join(theirs, "pivot")
-        judged = stored(both.mapInArrow(_verify, "text_key long, pivot long, alike boolean").distinct(), "judged-pairs")
-        alike = judged.where("alike").select("text_key", "pivot")
-        links = alike if links is None else links.unionByName(alike)
-        labels = components(links)
-        rest = paired.join(judged.where("not alike"), ["text_key", "pivot"], "left_semi").join(labels, "text_key", "left")
-        label = F.coalesce("label", "text_key").alias("label")
-        # which text stands for its class differs from bucket to bucket
-        one = F.min_by("text_key", F.xxhash64("text_key", "bucket")).alias("text_key")
-        rest = rest.groupBy("bucket", "last", label).agg(one)
-        # sketches are added in ascending order, so no set of them makes two buckets
-        finer = rest.join(shared, "text_key").select(
-            "text_key", "bucket", F.explode(F.filter("shared", lambda s: s > F.col("last"))).alias("last")
-        )
-        finer = finer.select("text_key", F.xxhash64("bucket", "last").alias("bucket"), "last")
-        buckets = stored(_with_pivots(finer), "sketch-buckets")
-    return labels
+    paired = buckets.where("text_key != pivot")
+    both = paired.select("text_key", "pivot").distinct().join(own, "text_key").join(theirs, "pivot")
+    judged = both.mapInArrow(_verify, "text_key long, pivot long, alike boolean")
+    links = stored(judged.where("alike").select("text_key", "pivot"), "links")
+    labels = components(links)
+    more = stored(_across_classes(paired, labels, own).distinct(), "links")
+    return labels if more.isEmpty() else components(links.unionByName(more))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -112,6 +112,36 @@ def test_near_copies(docs, none, made):
     assert near_dedup.drop_near_copies(none).count() == 0
 
 
+def _changed(words, places, mark):
+    return [f"{mark}{at}" if at in places else w for at, w in enumerate(words)]
+
+
+def _one_class(spark, texts):
+    """Whether texts that differ in single words are all of one class."""
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    return {r.class_id for r in near_dedup.groups(rows).collect()} == {0}
+
+
+def _like(one, other):
+    a, b = (Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in (one, other))
+    return (a & b).total() >= 0.8 * (a | b).total()
+
+
+def test_near_copies_linked_only_through_a_borderline_member(spark):
+    # made-up texts: each y is like its own x, which is one word away from the base,
+    # but like no other text
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(600)]
+    texts = [base]
+    for k in range(40):
+        places = rng.sample(range(5, 595, 10), 14)
+        x = _changed(base, places[:1], f"x{k}-")
+        texts += [x, _changed(x, places[1:], f"y{k}-")]
+    for k, y in enumerate(texts[2::2]):
+        assert [at for at, t in enumerate(texts) if _like(t, y)] == [2 * k + 1, 2 * k + 2]
+    assert _one_class(spark, texts)
+
+
 def test_fingerprints(docs, none, made):
     order = sorted(made, reverse=True)
     got = {r.doc_id: r for r in fingerprints.edit_sensitivity(docs).collect()}
