@@ -142,6 +142,25 @@ def test_near_copies_linked_only_through_a_borderline_member(spark):
     assert _one_class(spark, texts)
 
 
+def test_near_copies_like_few_members_of_a_large_class(spark, monkeypatch):
+    # made-up texts: two groups of near copies, linked by one text between them, and
+    # texts that are each like one member of the smaller group only
+    rng = random.Random(7)
+    base = [f"w{k}" for k in range(600)]
+    apart = rng.sample(range(5, 595, 10), 20)
+    free = [at for at in range(5, 595, 10) if at not in apart]
+    other = _changed(base, apart, "o")
+    texts = [base, _changed(base, apart[:10], "o"), other] + [_changed(base, [at], "a") for at in free]
+    for k in range(25):
+        places = rng.sample(free, 14)
+        member = _changed(other, places[:1], f"m{k}-")
+        texts += [member, _changed(member, places[1:], f"z{k}-")]
+        assert [_like(t, texts[-1]) for t in texts].count(True) == 2
+    assert _one_class(spark, texts)
+    monkeypatch.setattr(near_dedup, "TOGETHER", 10)
+    assert _one_class(spark, texts)
+
+
 def test_fingerprints(docs, none, made):
     order = sorted(made, reverse=True)
     got = {r.doc_id: r for r in fingerprints.edit_sensitivity(docs).collect()}
