@@ -93,25 +93,30 @@ def _ordinary_dictionary(ordinary: list[str]) -> bytes:
         return b" ".join(samples)[:ORDINARY_BYTES]
 
 
-def _logistic(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression with a small penalty, by Newton steps."""
+def _logistic(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with a small penalty, by Newton steps. Each row
+    counts as many times as ``counts`` says."""
     weights, penalty = np.zeros(rows.shape[1]), np.diag([1e-6, *[0.05] * (rows.shape[1] - 1)])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        curve = (rows * (p * (1 - p) + 1e-9)[:, None]).T @ rows + penalty
-        weights = weights - np.linalg.solve(curve, rows.T @ (p - labels) + penalty @ weights)
+        curve = (rows * (counts * (p * (1 - p) + 1e-9))[:, None]).T @ rows + penalty
+        weights = weights - np.linalg.solve(curve, rows.T @ (counts * (p - labels)) + penalty @ weights)
     return weights
 
 
-def fit(rows: Iterable[tuple[str | None, int]]) -> Model:
-    """A model from (text, toxic) rows. Without both classes every score is 0."""
+def fit(rows: Iterable[tuple[str | None, int]], stands_for: tuple[float, float] = (1.0, 1.0)) -> Model:
+    """A model from (text, toxic) rows. Without both classes every score is 0.
+
+    ``stands_for`` says how many documents an ordinary and a toxic row stand for, so
+    that scores follow the shares of the classes in the corpus, not in the sample."""
     rows = list(rows)
     toxic, ordinary = [t for t, y in rows if y], [t for t, y in rows if not y]
     if not toxic or not ordinary:
         return Model(b"", b"", ())
     plain, extra = _ordinary_dictionary(ordinary), _distinctive(toxic, ordinary)
     features = _featurizer(plain, extra)
-    weights = _logistic(np.array([features(t) for t, _ in rows]), np.array([float(y) for _, y in rows]))
+    labels = np.array([float(bool(y)) for _, y in rows])
+    weights = _logistic(np.array([features(t) for t, _ in rows]), labels, np.where(labels > 0, stands_for[1], stands_for[0]))
     return Model(plain, extra, tuple(weights.tolist()))
 
 
@@ -122,13 +127,16 @@ def held_out(doc_id: str = "doc_id"):
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model on labelled documents outside the held-out fold. Of each class,
-    SAMPLE_DOCUMENTS are taken in the order of a hash of their ids."""
+    SAMPLE_DOCUMENTS are taken in the order of a hash of their ids; they stand for all
+    of their class."""
     known = labels.where(F.col("toxic").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(SAMPLE_DOCUMENTS) for y in (0, 1)]
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
     found = rows.orderBy("doc_id", "text").limit(4 * SAMPLE_DOCUMENTS).toLocalIterator()
-    return fit((r.text, r.toxic) for r in found)
+    totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    ordinary, toxic = (max(1.0, totals.get(y, 0) / SAMPLE_DOCUMENTS) for y in (0, 1))
+    return fit(((r.text, r.toxic) for r in found), (ordinary, toxic))
 
 
 def _scorer(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

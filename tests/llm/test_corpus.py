@@ -255,3 +255,15 @@ def test_toxicity_on_held_out_texts():
     score = {toxic: [sum(a * b for a, b in zip(model.weights, features(text(toxic)[0]), strict=True)) for _ in range(50)] for toxic in (0, 1)}
     assert sum(a > b for a, b in zip(score[1], score[0], strict=True)) >= 47
     assert toxicity.fit([]).weights == ()
+
+
+def test_toxicity_scores_follow_the_corpus_not_the_sample(spark, monkeypatch):
+    # made-up texts of the same few words: nothing tells the classes apart, so every
+    # text has a chance of about 0.1
+    monkeypatch.setattr(toxicity, "SAMPLE_DOCUMENTS", 40)
+    rng = random.Random(4)
+    known = _words(rng, 12)
+    rows = [(i, " ".join(rng.choices(known, k=60)), int(i % 10 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = [r.score for r in toxicity.scores(table, toxicity.train(table, table)).collect()]
+    assert 0.05 < sum(found) / len(found) < 0.2
