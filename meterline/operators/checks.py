@@ -4,6 +4,10 @@ passes at zero.
 Row-level checks on one relation (not NULL, a predicate, accepted values) are
 evaluated together in one aggregate pass; set-level checks (uniqueness,
 relationships) are one aggregation or anti-join each.
+
+``offending_values`` answers the same checks for many relations in one pass and keeps
+the values behind each failure: every row is turned into (check, value) pairs, which
+are counted before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,8 +16,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-
+from meterline.functions.keys import key_text
 
 @dataclass(frozen=True)
 class Check:
@@ -55,7 +60,7 @@ def _set_level_failures(df: DataFrame, check: Check, parents: dict[str, DataFram
         dup = df.where(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         return dup.agg(F.count(F.lit(1)).alias("failures"))
     if check.kind == "unique_combination":
-        dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        dup = df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         return dup.agg(F.count(F.lit(1)).alias("failures"))
     if check.kind == "relationships":
         parent = parents[check.parent].select(F.col(check.parent_column).alias("_parent_key")).distinct()
@@ -107,3 +112,101 @@ def run_checks(
         out = out.unionByName(p)
     status = F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
     return out.select(F.lit(relation).alias("relation"), "check", "failures", status.alias("status"))
+
+
+Suite = dict[str, list[Check]]
+
+
+def _numbered(suite: Suite) -> list[tuple[str, Check]]:
+    return [(relation, check) for relation, checks in suite.items() for check in checks]
+
+
+def _suspect(check: Check, types: dict[str, T.DataType]) -> tuple[Column, Column]:
+    """When a row may offend the check, and the value it then shows. Rows of the two
+    uniqueness kinds and of relationships can only be judged once they are counted."""
+    cols = [F.col(c) for c in check.columns]
+    text = [key_text(F.col(c), types[c]) for c in check.columns]
+    if check.kind == "not_null":
+        return cols[0].isNull(), F.lit(None).cast("string")
+    if check.kind == "expression":
+        return cols[0].isNotNull() & ~F.coalesce(F.expr(check.predicate), F.lit(True)), text[0]
+    present = F.lit(True)
+    for c in cols:
+        present = present & c.isNotNull()
+    if check.kind == "accepted_values":
+        present = present & ~cols[0].isin(*check.values)
+    return present, F.concat_ws("|", *text)
+
+
+def offending_values(relations: dict[str, DataFrame], suite: Suite) -> DataFrame:
+    """Each failing check's offending values with the rows that hold them: relation,
+    check, value (text), rows and status. A passing check has no row.
+
+    Each relation is read once. Its rows become pairs of a check's number and a value,
+    counted map-side, so a value held by most rows is one partial row per task. Ids are
+    compared with their parents after counting, as distinct values."""
+    numbered = _numbered(suite)
+    pairs, parents = [], []
+    for relation in suite:
+        df = relations[relation]
+        types = {f.name: f.dataType for f in df.schema.fields}
+        found = []
+        for number, (owner, check) in enumerate(numbered):
+            if owner != relation:
+                continue
+            offends, value = _suspect(check, types)
+            found.append(F.when(offends, F.struct(F.lit(number).alias("number"), value.alias("value"))))
+            if check.kind == "relationships":
+                parent = relations[check.parent]
+                key = key_text(F.col(check.parent_column), parent.schema[check.parent_column].dataType)
+                parents.append(parent.select(F.lit(number).alias("number"), key.alias("value")))
+        pairs.append(df.select(F.explode(F.array_compact(F.array(*found))).alias("p")).select("p.*"))
+    counted = _union(pairs).groupBy("number", "value").agg(F.count(F.lit(1)).alias("rows"))
+    if parents:
+        counted = counted.join(_union(parents).distinct(), ["number", "value"], "left_anti")
+    needs_two = [n for n, (_, check) in enumerate(numbered) if check.kind in ("unique", "unique_combination")]
+    failing = counted.where((F.col("rows") > 1) | ~F.col("number").isin(needs_two))
+
+    def described(texts: list[str]) -> Column:
+        return F.element_at(F.array(*map(F.lit, texts)), F.col("number") + 1)
+
+    return failing.select(
+        described([relation for relation, _ in numbered]).alias("relation"),
+        described([check.name for _, check in numbered]).alias("check"),
+        "value",
+        "rows",
+        described([check.severity for _, check in numbered]).alias("status"),
+    )
+
+
+def results_of(offenders: DataFrame, suite: Suite) -> DataFrame:
+    """Every check's result (relation, check, failures, status) from the offending
+    values: their number for uniqueness and accepted values, else the rows holding them."""
+    by_value = ("unique", "unique_combination", "accepted_values")
+    listed = F.array(
+        *[
+            F.struct(
+                F.lit(relation).alias("relation"),
+                F.lit(check.name).alias("check"),
+                F.lit(check.severity).alias("severity"),
+                F.lit(check.kind in by_value).alias("by_value"),
+            )
+            for relation, check in _numbered(suite)
+        ]
+    )
+    every = offenders.sparkSession.range(1).select(F.explode(listed).alias("c")).select("c.*")
+    found = offenders.groupBy("relation", "check").agg(F.count(F.lit(1)).alias("values"), F.sum("rows").alias("rows"))
+    failures = F.coalesce(F.when(F.col("by_value"), F.col("values")).otherwise(F.col("rows")), F.lit(0)).cast("long")
+    return every.join(found, ["relation", "check"], "left").select(
+        "relation",
+        "check",
+        failures.alias("failures"),
+        F.when(failures == 0, "pass").otherwise(F.col("severity")).alias("status"),
+    )
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out

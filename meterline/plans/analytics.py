@@ -79,16 +79,14 @@ def daily_trip_calendar(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def zone_month_gaps(spark: SparkSession, folder: str, max_months: int = 100_000) -> DataFrame:
+def zone_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Zone and month pairs with no pickups, which the monthly demand omits.
 
-    The months are the distinct months of the demand table: a short list bounded
-    by the calendar (checked against ``max_months``), expanded onto each zone id
-    as an array literal, so the pairs are produced without a join."""
+    Only pickups within the validity bounds are staged, so the demand table has at
+    most 193 distinct months; they are expanded onto each zone id as an array
+    literal, and the pairs are produced without a join."""
     demand = int_zone_monthly_demand(spark, folder).select("location_id", "month")
     months = [r["month"] for r in demand.select("month").distinct().collect()]
-    if len(months) > max_months:
-        raise ValueError(f"{len(months)} distinct months exceed the bound {max_months}")
     zones = staged_zones(spark, folder).select("location_id").distinct()
     if not months:
         return zones.select("location_id", F.lit(None).cast("timestamp_ntz").alias("month")).limit(0)
@@ -289,3 +287,84 @@ def airport_pickup_share(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("_airport").isNotNull()).alias("airport_trips"),
     )
     return per.select("month", "trips", "airport_trips", (F.col("airport_trips") / F.col("trips")).alias("airport_share"))
+
+
+# Two-sided limit of the standard normal distribution: about 5% of zones without a trend
+# get one.
+TREND_LIMIT = 1.96
+
+
+def mann_kendall(demand: DataFrame) -> DataFrame:
+    """Per zone the Mann-Kendall trend test over its monthly trip counts: pairs of months
+    that rise minus pairs that fall, set against what chance gives with the same ties.
+
+    All calendar months between the first and the last of the table count, with 0 trips
+    where a zone has no row. A zone's series is bounded by the calendar (193 months)."""
+    everything = Window.partitionBy()
+    number = (F.year("month") * 12 + F.month("month")).cast("int")
+    numbered = demand.select("location_id", "trip_count", number.alias("m"))
+    numbered = numbered.withColumns({"first": F.min("m").over(everything), "last": F.max("m").over(everything)})
+    series = (
+        numbered.where(F.col("location_id").isNotNull())
+        .groupBy("location_id", "first", "last")
+        .agg(F.map_from_entries(F.collect_list(F.struct("m", "trip_count"))).alias("by_month"))
+    )
+    counts = F.transform(F.sequence("first", "last"), lambda m: F.coalesce(F.try_element_at("by_month", m), F.lit(0).cast("long")))
+    series = series.select("location_id", counts.alias("counts"), (F.col("last") - F.col("first") + 1).cast("long").alias("n"))
+
+    def moves(now, i):
+        later = F.slice("counts", i + 2, F.size("counts"))
+        return F.aggregate(later, F.lit(0).cast("long"), lambda total, x: total + F.signum(x - now).cast("long"))
+
+    def tie(x):
+        t = F.size(F.filter("counts", lambda y: y == x)).cast("long")
+        return t * (t - 1) * (2 * t + 5)
+
+    def total(values):
+        return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    n = F.col("n")
+    scored = series.select(
+        "location_id",
+        n.alias("months"),
+        total(F.transform("counts", moves)).alias("score"),
+        ((n * (n - 1) * (2 * n + 5) - total(F.transform(F.array_distinct("counts"), tie))) / F.lit(18.0)).alias("variance"),
+    )
+    score = F.col("score")
+    z = F.when(score == 0, 0.0).otherwise((score - F.signum(score)) / F.sqrt("variance"))
+    trend = F.when(F.col("z") > TREND_LIMIT, "rising").when(F.col("z") < -TREND_LIMIT, "falling").otherwise("none")
+    return scored.withColumn("z", z).select("location_id", "months", "score", "z", trend.alias("trend"))
+
+
+def zone_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Which zones' monthly demand rises or falls beyond mere noise."""
+    return mann_kendall(int_zone_monthly_demand(spark, folder))
+
+
+def busiest_moments(trips: DataFrame) -> DataFrame:
+    """Per day with pickups: its trips, the most trips under way at once, and when first.
+
+    A trip is under way from its pickup up to its dropoff. Starts and ends are netted per
+    instant, then added up within each day on top of the trips carried over from the days
+    before; only daily totals meet in one window, so days are worked out in parallel."""
+    day = F.to_date("at").alias("day")
+    started = trips.select(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change"))
+    ended = trips.select(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change"))
+    changes = started.unionByName(ended).groupBy("at").agg(F.sum("change").alias("change")).select(day, "at", "change")
+    daily = changes.groupBy("day").agg(F.sum("change").alias("change"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    midnight = daily.select(
+        "day", F.col("day").cast("timestamp_ntz").alias("at"), F.coalesce(F.sum("change").over(before), F.lit(0)).alias("change")
+    )
+    instants = changes.unionByName(midnight).groupBy("day", "at").agg(F.sum("change").alias("change"))
+    running = instants.withColumn("under_way", F.sum("change").over(Window.partitionBy("day").orderBy("at")))
+    peaks = running.groupBy("day").agg(
+        F.max("under_way").cast("long").alias("peak_trips"), F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at")
+    )
+    picked_up = trips.groupBy(F.to_date("pickup_datetime").alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    return picked_up.join(peaks, "day").select(F.col("day").alias("date_day"), "trips", "peak_trips", "peak_at")
+
+
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cabs the city's demand takes at its busiest moment of each day."""
+    return busiest_moments(staged_trips(spark, folder))

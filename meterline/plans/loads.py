@@ -16,6 +16,7 @@ from meterline.operators.validity import file_month
 from meterline.plans.staging import stage_trips, stage_zones
 from meterline.session import new_run_folder
 from meterline.sources import sinks, tables
+from meterline.sources.landing import read_landed
 from meterline.sources.schemas import (
     LEGACY_STAGED_SCHEMA,
     STAGED_COLUMNS,
@@ -34,6 +35,13 @@ def full_refresh(raw: DataFrame, path: str, max_pickup: str = MAX_PICKUP) -> Non
     sinks.write_trips(stage_trips(raw, max_pickup), path, mode="overwrite")
 
 
+def load_landed(spark: SparkSession, landing: str, path: str) -> DataFrame:
+    """Stage all drops below ``landing``, whatever their layouts, and store them at
+    ``path``, replacing any earlier table. Returns the stored trips."""
+    full_refresh(read_landed(spark, landing), path)
+    return sinks.read_trips(spark, path)
+
+
 def sync_stored_columns(spark: SparkSession, path: str) -> None:
     """Rewrite stored trips of an older layout in the current one; a table that
     already has the current columns and types is left alone."""

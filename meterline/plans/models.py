@@ -6,11 +6,23 @@ DataFrame; nothing is collected. Jobs that must store a table say so.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.plans import demand as D
 from meterline.plans.enrich import enrich_trips, fact_trips
 from meterline.plans.staging import staged_trips, staged_zones
+from meterline.session import new_run_folder
+from meterline.sources import sinks
+
+
+def _stored(model: DataFrame, name: str) -> DataFrame:
+    """Store a model in a folder of its own and read it back."""
+    path = os.path.join(new_run_folder(model.sparkSession, name), name)
+    sinks.write_table(model, path)
+    return model.sparkSession.read.schema(model.schema).parquet(path)
 
 
 def stg_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +56,12 @@ def busiest_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip fact rows (one per enriched row), without zone names."""
-    return fact_trips(int_trips_enriched(spark, folder))
+    """Trip fact rows (one per enriched row), without zone names, stored as a table."""
+    return _stored(fact_trips(int_trips_enriched(spark, folder)), "fct_trips")
 
 
 def mart_zone_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Every zone's monthly demand with zone and borough names, busiest first."""
-    return D.demand_summary(int_zone_monthly_demand(spark, folder), staged_zones(spark, folder))
+    """Every zone's monthly demand with zone and borough names, busiest first; stored as
+    a table and read back in that order."""
+    summary = D.demand_summary(int_zone_monthly_demand(spark, folder), staged_zones(spark, folder))
+    return _stored(summary, "mart_zone_demand_summary").orderBy(F.asc_nulls_last("month"), F.desc("trip_count"))

@@ -163,6 +163,14 @@ def tier_stability_sql() -> str:
     return _read("tier_stability")
 
 
+def peak_trips_sql() -> str:
+    return _over_staged("peak_trips_under_way")
+
+
+def zone_demand_trend_sql() -> str:
+    return _over_demand("zone_demand_trend")
+
+
 def register_views(con, folder: str, names=("trip_records", "trip_records_legacy", "taxi_zones", "tier_history", "file_deliveries")) -> None:
     for n in names:
         con.execute(f"CREATE OR REPLACE VIEW {n} AS SELECT * FROM read_parquet('{os.path.join(folder, n)}.parquet')")

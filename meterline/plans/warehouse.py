@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from meterline.config import MAX_PICKUP
 from meterline.functions.temporal import month_text, second_text
+from meterline.operators.checks import offending_values
 from meterline.operators.incremental import after_mark
 from meterline.operators.scd2 import latest_valid_from, snapshot
 from meterline.plans import demand as D
@@ -19,11 +20,11 @@ from meterline.plans.analytics import dim_dates
 from meterline.plans.audits import flag_invalid
 from meterline.plans.enrich import enrich_trips, fact_trips
 from meterline.plans.loads import STORED_CUTOFF, full_refresh, incremental_load
-from meterline.plans.quality import run_suite
+from meterline.plans.quality import run_suite, warehouse_checks
 from meterline.plans.replay_plan import history_by_replay, loaded_rows
 from meterline.plans.staging import stage_trips, stage_zones
 from meterline.operators.incremental import split_by_landing
-from meterline.session import new_run_folder
+from meterline.session import lasting_folder, new_run_folder
 from meterline.sources import sinks, tables
 from meterline.sources.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, RAW_TRIP_SCHEMA, STAGED_TRIP_SCHEMA
 
@@ -89,7 +90,7 @@ def land_by_file(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     only its own file (partition pruning), as it would from a landing area of
     separate drops. Written once per replay; a resumed replay reuses it."""
     if not sinks.path_exists(spark, os.path.join(path, "_SUCCESS")):
-        raw.write.mode("overwrite").partitionBy("source_file").parquet(path)
+        raw.hint("rebalance", "source_file").write.mode("overwrite").partitionBy("source_file").parquet(path)
     schema = T.StructType(
         [f for f in RAW_TRIP_SCHEMA.fields if f.name != "source_file"] + [T.StructField("source_file", T.StringType())]
     )
@@ -129,52 +130,81 @@ def replay(
     zones = zones.select("location_id", "borough", "zone")
     landed = land_by_file(spark, raw, layout.landing)
     for seq, path, at in plan:
-        if sinks.path_exists(spark, layout.done(seq)):
-            finished = sinks.read_marker(spark, layout.done(seq))
-            if finished != path:
-                raise ValueError(
-                    f"delivery {seq} was {finished!r} when first replayed but is now {path!r}; "
-                    "the landing order changed, so this replay cannot be resumed"
-                )
-            continue
-        prev_stats = spark.read.parquet(layout.stats(seq - 1)) if seq > 1 else None
-        prev_hist = (
-            spark.read.schema(HISTORY_SCHEMA).parquet(layout.history(seq - 1)) if seq > 1 else start_history
-        )
-        mark = prev_stats.agg(F.max("max_pickup")).first()[0] if prev_stats is not None else None
-        batch = after_mark(landed.where(F.col("source_file") == F.lit(path)), mark, "tpep_pickup_datetime")
-        staged = stage_trips(batch, max_pickup).withColumn("seq", F.lit(seq))
-        staged.withColumn("month", month_text(F.col("pickup_datetime"))).write.partitionBy("month", "seq").mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").parquet(layout.trips)
-        written = stored_trips_of(spark, layout).where(F.col("seq") == seq).select(*STAGED_TRIP_SCHEMA.fieldNames())
-        batch_stats = D.zone_month_stats(enrich_trips(written, zones))
-        stats = batch_stats if prev_stats is None else D.add_stats(prev_stats, batch_stats)
-        stats.write.mode("overwrite").parquet(layout.stats(seq))
-        current = D.current_demand_busiest(D.demand_from_stats(spark.read.parquet(layout.stats(seq))))
-        snapshot(prev_hist, current, at).select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(
-            layout.history(seq)
-        )
-        sinks.write_marker(spark, layout.done(seq), path)
+        if not is_loaded(spark, layout, seq, path):
+            load_delivery(spark, landed, zones, layout, seq, path, at, start_history, max_pickup)
     return layout
 
 
+def is_loaded(spark: SparkSession, layout: ReplayLayout, seq: int, path: str) -> bool:
+    """Whether an earlier run finished this delivery. One that was another file then
+    means that the landing order changed, and the replay can't be resumed."""
+    if not sinks.path_exists(spark, layout.done(seq)):
+        return False
+    finished = sinks.read_marker(spark, layout.done(seq))
+    if finished != path:
+        raise ValueError(
+            f"delivery {seq} was {finished!r} when first replayed but is now {path!r}; "
+            "the landing order changed, so this replay cannot be resumed"
+        )
+    return True
+
+
+def load_delivery(
+    spark: SparkSession,
+    landed: DataFrame,
+    zones: DataFrame,
+    layout: ReplayLayout,
+    seq: int,
+    path: str,
+    at: str,
+    start_history: DataFrame,
+    max_pickup: str = MAX_PICKUP,
+) -> None:
+    """Add one delivered file to the stored trips and statistics, snapshot the tiers
+    and mark the delivery as finished."""
+    prev_stats = spark.read.parquet(layout.stats(seq - 1)) if seq > 1 else None
+    prev_hist = spark.read.schema(HISTORY_SCHEMA).parquet(layout.history(seq - 1)) if seq > 1 else start_history
+    mark = prev_stats.agg(F.max("max_pickup")).first()[0] if prev_stats is not None else None
+    batch = after_mark(landed.where(F.col("source_file") == F.lit(path)), mark, "tpep_pickup_datetime")
+    staged = stage_trips(batch, max_pickup).withColumn("seq", F.lit(seq))
+    sinks.by_month(staged.withColumn("month", month_text(F.col("pickup_datetime")))).write.partitionBy(
+        "month", "seq"
+    ).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(layout.trips)
+    written = stored_trips_of(spark, layout).where(F.col("seq") == seq).select(*STAGED_TRIP_SCHEMA.fieldNames())
+    batch_stats = D.zone_month_stats(enrich_trips(written, zones))
+    stats = batch_stats if prev_stats is None else D.add_stats(prev_stats, batch_stats)
+    stats.write.mode("overwrite").parquet(layout.stats(seq))
+    current = D.current_demand_busiest(D.demand_from_stats(spark.read.parquet(layout.stats(seq))))
+    snapshot(prev_hist, current, at).select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(layout.history(seq))
+    sinks.write_marker(spark, layout.done(seq), path)
+
+
 def replay_result(spark: SparkSession, layout: ReplayLayout, n: int) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(layout.history(n))
 
 
-def _replay_folder(spark: SparkSession, folder: str) -> tuple[ReplayLayout, int]:
+def lasting_root(spark: SparkSession, folder: str, label: str) -> str:
+    """Where a resumable job over these very input files keeps its tables."""
+    return lasting_folder(spark, label, sinks.input_stamp(spark, tables.InputFolder(folder).all_paths()))
+
+
+def _replay_folder(spark: SparkSession, folder: str, root: str | None) -> tuple[ReplayLayout, int]:
     raw = tables.raw_trips(spark, folder)
     zones = stage_zones(tables.raw_zones(spark, folder))
     deliveries = tables.deliveries(spark, folder)
-    root = new_run_folder(spark, "replay")
+    root = root or lasting_root(spark, folder, "replay")
     layout = replay(spark, raw, zones, deliveries, tables.tier_history(spark, folder), root)
     return layout, len(delivery_order(deliveries))
 
 
-def replay_monthly_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Tier history after replaying every delivery in landing order."""
-    layout, n = _replay_folder(spark, folder)
+def replay_monthly_loads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Tier history after replaying every delivery in landing order.
+
+    The replay is kept at ``root`` and goes on there after a stop. By default that
+    folder belongs to the input files as they are: a further run over them loads
+    nothing again, changed files start a new replay. Give a ``root`` to keep one
+    warehouse while files are added."""
+    layout, n = _replay_folder(spark, folder, root)
     return replay_result(spark, layout, n)
 
 
@@ -287,24 +317,34 @@ def warehouse_build_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return hist
 
 
-def data_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The 34 checks over a fresh build of the warehouse from the raw inputs."""
-    run = new_run_folder(spark, "checks")
+def _built_relations(spark: SparkSession, folder: str, run: str) -> dict[str, DataFrame]:
+    """Every relation that the checks read, built below ``run`` from the raw inputs."""
     trips_path = os.path.join(run, "stg_trips")
     full_refresh(tables.raw_trips(spark, folder), trips_path)
     zones = stage_zones(tables.raw_zones(spark, folder))
-    rel = _build_marts(spark, sinks.read_trips(spark, trips_path), zones, run)
+    return _build_marts(spark, sinks.read_trips(spark, trips_path), zones, run)
+
+
+def data_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The 34 checks over a fresh build of the warehouse from the raw inputs."""
+    run = new_run_folder(spark, "checks")
     out = os.path.join(run, "check_results")
-    sinks.write_table(run_suite(rel), out)
+    sinks.write_table(run_suite(_built_relations(spark, folder, run)), out)
     return spark.read.parquet(out)
 
 
+def data_quality_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """The values behind every failed check of a fresh build, and the rows that hold them."""
+    run = new_run_folder(spark, "offenders")
+    return offending_values(_built_relations(spark, folder, run), warehouse_checks())
+
+
 def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid raw rows with the rules they fail, stored apart (split by source
     file) instead of discarded; returns the stored rows."""
     out = os.path.join(new_run_folder(spark, "quarantine"), "invalid_trips")
     flagged = flag_invalid(tables.raw_trips(spark, folder))
-    flagged.write.mode("overwrite").partitionBy("source_file").parquet(out)
+    flagged.hint("rebalance", "source_file").write.mode("overwrite").partitionBy("source_file").parquet(out)
     schema = T.StructType(
         [f for f in RAW_TRIP_SCHEMA.fields if f.name != "source_file"]
         + [T.StructField("failed_rules", T.ArrayType(T.StringType())), T.StructField("source_file", T.StringType())]

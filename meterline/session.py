@@ -39,3 +39,9 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder below the storage root for one run of one job."""
     root = storage_root(spark)
     return os.path.join(root, "meterline", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def lasting_folder(spark: SparkSession, label: str, identity: str) -> str:
+    """The folder of a job that goes on where an earlier run stopped: the same for
+    every run with the same ``identity``."""
+    return os.path.join(storage_root(spark), "meterline", f"{label}-{identity[:12]}")

@@ -9,6 +9,7 @@ the newest complete one, so a failed write never replaces good data.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -81,6 +82,29 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Bring each month's rows together before a write split by month, so a month gets
+    few files, of a size that follows the data: Spark splits large months over several
+    tasks and lets small ones share one. Without this every task writes a file into
+    every month."""
+    return df.hint("rebalance", MONTH_PARTITION)
+
+
+def input_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the names, sizes and modification times of all files below ``paths``:
+    the same for the same files, another one once any of them is replaced."""
+    files = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            continue
+        found = fs.listFiles(p, True)
+        while found.hasNext():
+            f = found.next()
+            files.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(files)).encode()).hexdigest()
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Store a table, replacing the table stored at ``path`` (if any)."""
     ensure_replaceable(df.sparkSession, path)
@@ -95,7 +119,7 @@ def write_trips(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
     df = trips.select(*cols).withColumn(MONTH_PARTITION, month_text(F.col("pickup_datetime")))
     if mode != "append":
         ensure_replaceable(trips.sparkSession, path)
-    w = df.write.partitionBy(MONTH_PARTITION)
+    w = by_month(df).write.partitionBy(MONTH_PARTITION)
     if mode == "replace_months":
         w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     else:

@@ -45,6 +45,9 @@ class InputFolder:
     def deliveries(self) -> str:
         return self.path("file_deliveries")
 
+    def all_paths(self) -> list[str]:
+        return [self.current_trips, self.legacy_trips, self.zones, self.history, self.deliveries]
+
 
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw trip row of both layouts, aligned by name."""

@@ -147,7 +147,7 @@ class TripStreamLoader:
             )
             staged = staged.join(earlier.select("month", "trip_id"), ["month", "trip_id"], "left_anti")
         (
-            staged.withColumn("batch", F.lit(batch_id).cast("long"))
+            sinks.by_month(staged.withColumn("batch", F.lit(batch_id).cast("long")))
             .write.partitionBy("month", "batch")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
