@@ -3,14 +3,17 @@
 Only lengths matter for packing, and there are at most ``CAPACITY`` of them, so the
 problem that the driver solves doesn't grow with the corpus: which combinations of
 lengths (configurations) to use how often. Its linear program is solved by
-multiplicative weights. Lengths that lag behind gain weight, a knapsack over the
-weights finds the next configuration, whole multiples are taken, and the few pieces
-left over by rounding are packed by best fit. Tasks then look up each piece's place.
+multiplicative weights. Lengths that lag behind weigh more, a knapsack over the weights
+finds the best company for every length, and each of these configurations is used for a
+share of what is left. Only whole multiples are taken. Once every length has too few
+pieces left to fill a sequence, the rest, a few thousand pieces at most, is packed by best
+fit. Tasks then look up each piece's place.
 """
 
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -19,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,32 +35,48 @@ CAPACITY = 1024
 END_ID = 2
 # Pieces of text that a worker remembers the ids of; bounds memory, not results.
 REMEMBERED = 250_000
-# Configurations priced for each round of the linear program, and how strongly a
-# length's weight falls as its share is covered.
-PRICED, STEEPNESS = 60, 4.0
+# Times that configurations are priced before all that is left may be used, and how
+# strongly a length's weight falls as its share is covered.
+PRICED, STEEPNESS = 4, 4.0
+# Pieces of each length that configurations leave to best fit, which evens out rounding.
+KEPT_BACK = 24
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable ones
+    stand for themselves, the others are numbered from 256."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(tokenizer_json: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """A tokenizer and the ids of pieces seen so far, shared by the tasks of a worker."""
-    return Tokenizer.from_str(tokenizer_json), {}
+def _tokenizer(tokenizer_json: str) -> tuple[Tokenizer, tiktoken.Encoding, dict[bytes, bytes]]:
+    """A tokenizer, a faster encoder with the same ids for pieces of ordinary text, and the
+    ids of pieces seen so far, shared by the tasks of a worker. Ids must follow the order of
+    merges, as they do in byte-level vocabularies."""
+    tokenizer, value = Tokenizer.from_str(tokenizer_json), _byte_values()
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(value[c] for c in token): i for token, i in tokenizer.get_vocab().items() if token not in special}
+    encoder = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    return tokenizer, encoder, {}
 
 
 def _tokenised(tokenizer_json: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut each text's ids (with END_ID) into pieces of CAPACITY; the first may be shorter."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(tokenizer_json)
+        tokenizer, encoder, known = _tokenizer(tokenizer_json)
         special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         for batch in texts.chunks(batches):
             parts, at = pretokens.split(batch.column("text"))
             if len(known) > REMEMBERED:
                 known.clear()
-            new = [part for part in dict.fromkeys(parts) if part not in known]
-            coded = tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
-            known.update((part, np.array(c.ids, "<u4").tobytes()) for part, c in zip(new, coded, strict=True))
+            for part in set(parts).difference(known):
+                ids = encoder.encode_ordinary(part.decode())
+                known[part] = struct.pack(f"<{len(ids)}I", *ids)
             raw, ends = texts.utf8(batch.column("text"))
             raw = raw.tobytes()
             marked = any(token in raw for token in special)
@@ -80,8 +100,8 @@ def _tokenised(tokenizer_json: str) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return emit
 
 
-def _best_configuration(lengths: np.ndarray, values: np.ndarray) -> Counter:
-    """Knapsack: the lengths that fit CAPACITY together with the greatest value."""
+def _company(lengths: np.ndarray, values: np.ndarray) -> Callable[[int], Counter]:
+    """Knapsack: for every room the lengths that fit it together with the greatest value."""
     best = np.zeros(CAPACITY + 1)
     taken = np.full(CAPACITY + 1, -1)
     for room in range(1, CAPACITY + 1):
@@ -91,32 +111,18 @@ def _best_configuration(lengths: np.ndarray, values: np.ndarray) -> Counter:
             worth = best[room - lengths[:fit]] + values[:fit]
             k = int(worth.argmax())
             if worth[k] > best[room]:
-                best[room], taken[room] = worth[k], k
-    configuration, room = Counter(), CAPACITY
-    while room:
-        if taken[room] < 0:
-            room -= 1
-        else:
-            configuration[int(lengths[taken[room]])] += 1
-            room -= int(lengths[taken[room]])
-    return configuration
-
-
-def _fractional(counts: dict[int, int]) -> list[tuple[Counter, float]]:
-    """Configurations and how often to use each so that no length is used up twice."""
-    lengths = np.array(sorted(counts))
-    wanted = np.array([counts[n] for n in lengths], float)
-    covered = np.zeros(len(lengths))
-    found: dict[tuple, float] = Counter()
-    for _ in range(PRICED):
-        values = lengths * np.exp(-STEEPNESS * covered)
-        configuration = _best_configuration(lengths, values)
-        used = np.array([configuration[int(n)] for n in lengths]) / wanted
-        step = 1 / used.max() / 8
-        covered += step * used
-        found[tuple(sorted(configuration.items()))] += step
-    scale = max(1e-9, covered.max())
-    return [(Counter(dict(items)), times / scale) for items, times in found.items()]
+                best[room], taken[room] = worth[k], lengths[k]
+    chosen = taken.tolist()
+
+    def within(room: int) -> Counter:
+        inside: Counter = Counter()
+        while room:
+            length = chosen[room]
+            inside[length] += length > 0
+            room -= max(length, 1)
+        return +inside
+
+    return within
 
 
 def _best_fit(counts: dict[int, int]) -> Counter:
@@ -134,21 +140,41 @@ def _best_fit(counts: dict[int, int]) -> Counter:
     return Counter(tuple(sorted(c.items())) for group in contents.values() for c in group)
 
 
+def _configurations(left: dict[int, int]) -> Counter:
+    """Configurations and how many sequences use each. Takes their pieces out of ``left``,
+    until no length there can fill a sequence alone. A full sequence counts most; among
+    equally full ones, long pieces and then lagging ones, as short ones fit anywhere."""
+    wanted, chosen, share = dict(left), Counter(), PRICED
+    while plenty := [n for n in sorted(left) if left[n] * n >= CAPACITY]:
+        lag = np.exp([-STEEPNESS * (1 - left[n] / wanted[n]) for n in plenty])
+        lengths = np.array(plenty)
+        within = _company(lengths, lengths * (1 + (lag / 10 + lengths / CAPACITY) / 2 / CAPACITY))
+        for length in sorted(left, reverse=True):
+            configuration = within(CAPACITY - length)
+            configuration[length] += 1
+            goal = -(-left[length] // (share * configuration[length]))
+            times = min(goal, *(left[n] // c for n, c in configuration.items()))
+            if times:
+                chosen[tuple(sorted(configuration.items()))] += times
+                for n, c in configuration.items():
+                    left[n] -= times * c
+        left = _drop_used(left)
+        share = max(share - 1, 1)
+    return chosen
+
+
+def _drop_used(left: dict[int, int]) -> dict[int, int]:
+    for length in [n for n, count in left.items() if not count]:
+        del left[length]
+    return left
+
+
 def plan(counts: dict[int, int]) -> list[tuple[dict[int, int], int]]:
     """Configurations (how many pieces of each length) and how many sequences use each,
     for ``counts`` pieces of each length. Every piece is used exactly once."""
-    left = {n: c for n, c in counts.items() if c}
-    chosen: Counter = Counter()
-    while left:
-        before = sum(left.values())
-        for configuration, times in _fractional(left):
-            times = min([int(times), *(left.get(n, 0) // c for n, c in configuration.items())])
-            if times:
-                chosen[tuple(sorted(configuration.items()))] += times
-                left = {n: rest for n, c in left.items() if (rest := c - times * configuration[n])}
-        if sum(left.values()) > 0.8 * before:
-            chosen += _best_fit(left)
-            break
+    left = _drop_used({n: count - KEPT_BACK for n, count in counts.items() if count > KEPT_BACK})
+    chosen = _configurations(left)
+    chosen += _best_fit({n: left.get(n, 0) + min(count, KEPT_BACK) for n, count in counts.items()})
     return [(dict(items), times) for items, times in chosen.items()]
 
 

@@ -11,25 +11,34 @@ changes, except that one blank belongs to what follows it.
 from __future__ import annotations
 
 import sys
-import unicodedata
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 
 from meterline.llm import texts
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 
 
+def _members(character_class: str) -> list[int]:
+    """All characters of a class as the tokenizer library sees it, whose Unicode tables may
+    be newer than Python's."""
+    every = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    matches = tiktoken.Encoding(
+        "class", pat_str=character_class, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={}
+    )
+    return [ord(c) for c in bytes(matches.encode_ordinary(every)).decode()]
+
+
 @cache
 def _kinds() -> np.ndarray:
     """Kind of every character."""
-    first = {"L": _LETTER, "N": _NUMBER}
-    kinds = np.array([first.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(sys.maxunicode + 1)], np.uint8)
-    kinds[list(_SPACES)] = _SPACE
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, character_class in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        kinds[_members(character_class)] = kind
     return kinds
 
 

@@ -9,7 +9,9 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+import tokenizers
 
 from meterline.llm import (
     bpe,
@@ -18,6 +20,7 @@ from meterline.llm import (
     line_dedup,
     near_dedup,
     packing,
+    pretokens,
     quality_rules,
     substring_dedup,
     toxicity,
@@ -220,6 +223,40 @@ def test_packing_plan_uses_every_piece_and_little_room():
     assert sum(t for _, t in chosen) <= 1.01 * sum(n * c for n, c in counts.items()) / 1024 + 1
 
 
+def test_best_fit_gets_a_bounded_rest(monkeypatch):
+    rng, given = random.Random(6), []
+    best_fit = packing._best_fit
+    monkeypatch.setattr(packing, "_best_fit", lambda left: given.append(sum(left.values())) or best_fit(left))
+    few = Counter(min(1023, int(rng.expovariate(1 / 300)) + 1) for _ in range(20_000))
+    for times in (1, 50, 5000):
+        counts = {n: c * times for n, c in few.items()}
+        used = sum(t for _, t in packing.plan(counts))
+        assert used <= 1.001 * sum(n * c for n, c in counts.items()) / 1024 + 1
+    assert max(given) <= 1023 * packing.KEPT_BACK + sum(1024 // n + 1 for n in range(1, 1024))
+
+
+def test_kinds_of_characters_are_those_of_both_tokenizer_libraries():
+    """U+1C89 is a letter only in newer Unicode tables than Python's."""
+    kinds = pretokens._kinds()
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    for kind, name in ((pretokens._LETTER, r"\p{L}"), (pretokens._NUMBER, r"\p{N}"), (pretokens._SPACE, r"\s")):
+        found = tokenizers.pre_tokenizers.Split(tokenizers.Regex(name), "removed", invert=True).pre_tokenize_str(every)
+        assert {ord(c) for c, _ in found} == set(np.flatnonzero(kinds == kind).tolist())
+
+
+def test_ids_are_those_of_the_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    texts = ["\u1c89's it\u1c89", "a<|endoftext|>b  \n\n c", " " * 300_000 + "x", "1\u0663 ½ don't WE'LL", "\x00\x85\xa0.", None, ""]
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    got = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        raw = np.array(ids, "<u4").tobytes()
+        for r in (r for r in got if r.doc_id == i):
+            assert r.ids_crc32 == zlib.crc32(raw[4 * r.start : 4 * (r.start + r.length)])
+        assert sum(r.length for r in got if r.doc_id == i) == len(ids)
+
+
 def test_urls(spark):
     urls = [None, "no scheme", "http://WWW.Example.org/es/1?q#f", "x://example.org", "a://b.com/de/x", "a://org/", "a://notexample.org/es/", "a://a-b.org/en/1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
