@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.llm import texts
 from meterline.llm.tables import read_table, text_key
@@ -217,8 +218,8 @@ def _with_repeats(docs: DataFrame, row) -> DataFrame:
     spans = spans.select(F.struct("doc_id", "text_key").alias("key"), "starts", "lengths")
     whole = docs.select(row.alias("row"), F.struct(F.col("doc_id").cast("long"), text_key().alias("text_key")).alias("key"), "text")
     joined = whole.join(spans, whole["key"].eqNullSafe(spans["key"]), "left").select("row", "text", "starts", "lengths")
-    schema = f"row {joined.schema['row'].dataType.simpleString()}, kept string, n_words long, n_removed long"
-    return joined.mapInArrow(_rewrite, schema)
+    schema = T.StructType([joined.schema["row"]]).add("kept", T.StringType())
+    return joined.mapInArrow(_rewrite, schema.add("n_words", T.LongType()).add("n_removed", T.LongType()))
 
 
 def removed_passages(docs: DataFrame) -> DataFrame:
@@ -235,7 +236,7 @@ def drop_passages(docs: DataFrame) -> DataFrame:
     ``n_chars`` (where present) brought up to date. A document that loses nothing
     keeps its text as it was; one that loses every word goes."""
     others = [c for c in docs.columns if c != "text"]
-    out = _with_repeats(docs, F.struct("text", *others))
+    out = _with_repeats(docs, F.struct("text", *["`" + c.replace("`", "``") + "`" for c in others]))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
     values = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in others else {})
     left = out.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))

@@ -86,7 +86,7 @@ def _distinctive(toxic: list[str], ordinary: list[str]) -> bytes:
 
 
 def _ordinary_dictionary(ordinary: list[str]) -> bytes:
-    samples = [w for text in ordinary for w in _windows(text)][:100_000]
+    samples = [w for text in ordinary for w in _windows(text)]
     try:
         return zstandard.train_dictionary(ORDINARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples to train on: they serve as they are
