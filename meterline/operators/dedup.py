@@ -15,6 +15,6 @@ def one_row_per_key(df: DataFrame, *keys: str) -> DataFrame:
     key, so exact copies collapse map-side and even a key held by a large share
     of the rows reaches the shuffle as one row per task. Unlike a hash aggregate
     of ``first`` values, which ships a value and a flag per column, the shuffle
-    carries plain rows (about 40% fewer bytes for staged trips)."""
+    carries plain rows, which are fewer bytes."""
     w = Window.partitionBy(*keys).orderBy(*keys)
     return df.withColumn("_key_rank", F.row_number().over(w)).where(F.col("_key_rank") == 1).drop("_key_rank")
