@@ -8,7 +8,12 @@ demand work on an aggregate of a few hundred rows per month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.config import CALENDAR_END_EXCLUSIVE, CALENDAR_START
@@ -222,49 +227,49 @@ def tier_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CHECKED_COLUMNS = ("demand_tier", "trip_count", "avg_fare")
+
+
+def changes_by_column_set(
+    demand: DataFrame,
+    column_sets: Sequence[Sequence[str]] | None = None,
+    columns: Sequence[str] = CHECKED_COLUMNS,
+) -> DataFrame:
+    """Per month whose previous calendar month is present: the zones present in both, and
+    how many of them count as changed under each choice of checked columns (every
+    non-empty choice of ``columns`` if none is given).
+
+    Each zone gets one bitmask of the columns that differ from the month before. Zones are
+    counted per month and mask, and a choice adds up the masks that share a bit with it, so
+    any number of choices costs one pass over the demand."""
+    if column_sets is None:
+        column_sets = [c for size in range(1, len(columns) + 1) for c in combinations(columns, size)]
+    bit = {c: 1 << i for i, c in enumerate(columns)}
+    differs = [F.when(F.col(f"prev_{c}").eqNullSafe(F.col(c)), 0).otherwise(bit[c]) for c in columns]
+    mask = F.when(F.col("has_previous"), reduce(add, differs))
+    zones = _with_previous_month(demand, list(columns)).groupBy("month", mask.alias("mask")).agg(F.count(F.lit(1)).alias("zones"))
+
+    def matching(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("zones"))), F.lit(0)).cast("long")
+
+    def changed(chosen: Sequence[str]) -> Column:
+        return matching(F.col("mask").bitwiseAND(F.lit(sum(bit[c] for c in chosen))) != 0)
+
+    choices = F.array(*[F.struct(F.lit(",".join(c)).alias("column_set"), changed(c).alias("zones_changed")) for c in column_sets])
+    months = zones.groupBy("month").agg(matching(F.col("mask").isNotNull()).alias("zones_compared"), choices.alias("choices"))
+    before = F.lag("month").over(Window.orderBy("month"))  # one row a month
+    return (
+        months.withColumn("before", before)
+        .where(F.add_months("before", 1) == F.to_date("month"))
+        .select("month", "zones_compared", F.inline("choices"))
+        .select("month", "column_set", "zones_compared", "zones_changed")
+    )
+
+
 def change_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Zones counted as changed between consecutive months under a tier-only
     check versus a check of tier, count and fare."""
-    demand = int_zone_monthly_demand(spark, folder)
-    d = _with_previous_month(demand, ["demand_tier", "trip_count", "avg_fare"])
-    tier_changed = ~F.col("prev_demand_tier").eqNullSafe(F.col("demand_tier"))
-    any_changed = (
-        tier_changed
-        | ~F.col("prev_trip_count").eqNullSafe(F.col("trip_count"))
-        | ~F.col("prev_avg_fare").eqNullSafe(F.col("avg_fare"))
-    )
-    counts = (
-        d.where("has_previous")
-        .groupBy("month")
-        .agg(
-            F.count(F.lit(1)).alias("zones_compared"),
-            F.count_if(tier_changed).alias("tier_only"),
-            F.count_if(any_changed).alias("three_columns"),
-        )
-    )
-    months = demand.select("month").distinct()
-    with_prev = months.join(
-        months.select(F.add_months("month", 1).cast("timestamp_ntz").alias("month")), "month", "left_semi"
-    )
-    full = with_prev.join(counts, "month", "left").na.fill(0, ["zones_compared", "tier_only", "three_columns"])
-    return full.select(
-        "month",
-        F.explode(
-            F.array(
-                F.struct(F.lit("demand_tier").alias("column_set"), F.col("tier_only").alias("zones_changed")),
-                F.struct(
-                    F.lit("demand_tier,trip_count,avg_fare").alias("column_set"),
-                    F.col("three_columns").alias("zones_changed"),
-                ),
-            )
-        ).alias("s"),
-        "zones_compared",
-    ).select(
-        "month",
-        "s.column_set",
-        F.col("zones_compared").cast("long").alias("zones_compared"),
-        F.col("s.zones_changed").cast("long").alias("zones_changed"),
-    )
+    return changes_by_column_set(int_zone_monthly_demand(spark, folder), [("demand_tier",), CHECKED_COLUMNS])
 
 
 def airport_pickup_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,10 @@ by name and unioned. Work happens in ``foreachBatch`` and every write of batch
 batch that is processed again after a failure rewrites its own output instead of
 adding to it. Progress (which files were taken into which batch) lives in the
 query's checkpoint, so a restarted query continues after the last committed
-batch. No event-time state is kept: after the file-month rule, a trip's key pins
-it to one pickup month, and duplicates are found against stored trips of the same
-months.
+batch. The load keeps no event-time state: after the file-month rule, a trip's key
+pins it to one pickup month, and duplicates are found against stored trips of the
+same months. Running demand is a second stream over the stored trips; its statistics,
+one row per zone and month, are the stream's own state.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from meterline.plans.audits import shares_from_counts
 from meterline.plans.enrich import enrich_trips
 from meterline.plans.staging import stage_trips
 from meterline.sources import sinks
-from meterline.sources.schemas import LEGACY_TRIP_SCHEMA, RAW_TRIP_SCHEMA, STAGED_TRIP_SCHEMA
+from meterline.sources.schemas import DEMAND_SCHEMA, LEGACY_TRIP_SCHEMA, RAW_TRIP_SCHEMA, STAGED_TRIP_SCHEMA
 from meterline.sources.trips import align_by_name
 
 _BATCHED_TRIPS = T.StructType(
@@ -70,10 +71,11 @@ def folder_sources(folder: str) -> list[tuple[str, T.StructType]]:
     ]
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
     q = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -91,33 +93,16 @@ class TripStreamLoader:
 
     A batch is validated, keyed and deduplicated, rows whose key is already
     stored by an earlier batch are dropped, and the rest are written to the
-    batch's own ``batch=<id>`` partitions (dynamic overwrite). Optionally the
-    zone-month statistics of the added rows are folded into a per-batch version
-    of running statistics, so demand can be read after every batch."""
+    batch's own ``batch=<id>`` partitions (dynamic overwrite)."""
 
     spark: SparkSession
     root: str
-    zones: DataFrame | None = None
     max_pickup: str = MAX_PICKUP
 
     @property
     def trips(self) -> str:
         return os.path.join(self.root, "stg_trips")
 
-    def stats(self, batch: int) -> str:
-        return os.path.join(self.root, "zone_month_stats", f"v={batch:09d}")
-
-    def _latest_stats_before(self, batch: int) -> DataFrame | None:
-        base = os.path.join(self.root, "zone_month_stats")
-        done = sorted(
-            (int(m.group(1)) for n in sinks.list_children(self.spark, base) if (m := re.fullmatch(r"v=(\d+)", n))),
-            reverse=True,
-        )
-        for v in done:
-            if v < batch and sinks.path_exists(self.spark, os.path.join(self.stats(v), "_SUCCESS")):
-                return self.spark.read.parquet(self.stats(v))
-        return None
-
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         staged = stage_trips(batch_df, self.max_pickup).withColumn(
             "month", month_text(F.col("pickup_datetime"))
@@ -129,12 +114,6 @@ class TripStreamLoader:
             self._store(kept, batch_id)
         finally:
             kept.unpersist()
-        if self.zones is not None:
-            added = read_batched_trips(self.spark, self.trips).where(F.col("batch") == batch_id)
-            batch_stats = D.zone_month_stats(enrich_trips(added.select(*STAGED_TRIP_SCHEMA.fieldNames()), self.zones))
-            prev = self._latest_stats_before(batch_id)
-            stats = batch_stats if prev is None else D.add_stats(prev, batch_stats)
-            stats.write.mode("overwrite").parquet(self.stats(batch_id))
 
     def _store(self, staged: DataFrame, batch_id: int) -> None:
         """Write the batch's trips whose key no earlier batch has stored."""
@@ -159,11 +138,46 @@ class TripStreamLoader:
             return self.spark.createDataFrame([], STAGED_TRIP_SCHEMA)
         return read_batched_trips(self.spark, self.trips).select(*STAGED_TRIP_SCHEMA.fieldNames())
 
+
+@dataclass
+class RunningDemand:
+    """Monthly zone demand kept current over the trips that a loader stores.
+
+    The additive statistics per zone and month live in the state of a stream that reads
+    each stored trip file once, so an update costs the new trips only. The state holds
+    one row per zone and month, however many trips there are. Every micro-batch writes all
+    of it as the version named after the batch; a repeated batch replaces its version.
+
+    A loader that stopped in the middle of a batch replaces that batch's files when it goes
+    on. So ``update`` belongs after a loader's run that ended well, not beside one."""
+
+    spark: SparkSession
+    root: str
+    zones: DataFrame
+
+    @property
+    def versions(self) -> str:
+        return os.path.join(self.root, "zone_month_stats")
+
+    def _version(self, batch: int) -> str:
+        return os.path.join(self.versions, f"v={batch:09d}")
+
+    def _write(self, stats: DataFrame, batch_id: int) -> None:
+        stats.write.mode("overwrite").parquet(self._version(batch_id))
+
+    def update(self, loader: TripStreamLoader) -> None:
+        """Take in the trips stored since the last update."""
+        trips = self.spark.readStream.schema(_BATCHED_TRIPS).parquet(loader.trips)
+        stats = D.zone_month_stats(enrich_trips(trips, self.zones))
+        run_available(stats, self._write, os.path.join(self.root, "_demand_checkpoint"), "complete")
+
     def demand(self) -> DataFrame:
-        stats = self._latest_stats_before(1 << 62)
-        if stats is None:
-            raise ValueError("no batch has been processed")
-        return D.demand_from_stats(stats)
+        """Demand as of the last update; no rows before any trip is stored."""
+        names = [n for n in sinks.list_children(self.spark, self.versions) if re.fullmatch(r"v=\d+", n)]
+        done = [n for n in names if sinks.path_exists(self.spark, os.path.join(self.versions, n, "_SUCCESS"))]
+        if not done:
+            return self.spark.createDataFrame([], DEMAND_SCHEMA)
+        return D.demand_from_stats(self.spark.read.parquet(os.path.join(self.versions, max(done))))
 
 
 @dataclass

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.plans.staging import staged_zones
 from meterline.session import new_run_folder
-from meterline.streaming.file_stream import RejectCounter, TripStreamLoader, folder_sources, run_available, trip_stream
+from meterline.streaming.file_stream import RejectCounter, RunningDemand, TripStreamLoader, folder_sources, run_available, trip_stream
 
 
 def stream_monthly_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -23,12 +23,14 @@ def stream_monthly_files(spark: SparkSession, folder: str, root: str | None = No
 
 def stream_zone_monthly_demand(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep monthly zone demand and tiers current while drops stream in; returns
-    the demand after all available input."""
+    the demand after all available input. Running again with the same ``root``
+    takes in only what has landed since."""
     root = root or new_run_folder(spark, "stream-demand")
     zones = staged_zones(spark, folder).select("location_id", "borough", "zone")
-    loader = TripStreamLoader(spark, root, zones=zones)
+    loader, running = TripStreamLoader(spark, root), RunningDemand(spark, root, zones)
     run_available(trip_stream(spark, folder_sources(folder)), loader, os.path.join(root, "_checkpoint"))
-    return loader.demand()
+    running.update(loader)
+    return running.demand()
 
 
 def stream_reject_profile(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

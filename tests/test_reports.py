@@ -170,3 +170,32 @@ def test_clusters_separate_morning_and_evening_zones(spark):
     assert len({got[z] for z in range(1, 5)}) == 1
     assert len({got[z] for z in range(5, 9)}) == 1
     assert got[1] != got[5]
+
+
+def test_changes_under_every_choice_of_columns(spark):
+    """Made-up demand: a month without zones in common, a missing month, a null zone."""
+    import datetime as dt
+    import random
+    from itertools import combinations
+
+    from meterline.sources.schemas import DEMAND_SCHEMA
+
+    rng = random.Random(5)
+    months = [dt.datetime(2023, 11, 1), dt.datetime(2023, 12, 1), dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)]
+    made = {
+        (zone, month): (rng.choice("HM"), rng.randint(1, 2), rng.choice([None, 9.5]))
+        for month in months
+        for zone in ([None, *range(12)] if month.month != 4 else [50, 51])
+        if rng.random() < 0.8
+    }
+    rows = [(zone, month, count, fare, 1.0, tier) for (zone, month), (tier, count, fare) in made.items()]
+    got = analytics.changes_by_column_set(spark.createDataFrame(rows, DEMAND_SCHEMA))
+    expected = set()
+    for before, month in ((months[0], months[1]), (months[1], months[2]), (months[3], months[4])):
+        both = [(made[z, before], made[z, m]) for z, m in made if m == month and (z, before) in made]
+        for size in (1, 2, 3):
+            for chosen in combinations(range(3), size):
+                names = ",".join(analytics.CHECKED_COLUMNS[i] for i in chosen)
+                changed = sum(any(a[i] != b[i] for i in chosen) for a, b in both)
+                expected.add((month, names, len(both), changed))
+    assert {tuple(r) for r in got.collect()} == expected and got.count() == 21

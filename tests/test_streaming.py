@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from meterline.plans import audits, models
-from meterline.plans.staging import staged_trips
+from meterline.plans.demand import zone_monthly_demand
+from meterline.plans.enrich import enrich_trips
+from meterline.plans.staging import stage_trips, staged_trips
+from meterline.sources.schemas import RAW_TRIP_SCHEMA
 from meterline.streaming import jobs
+from meterline.streaming.file_stream import RunningDemand, TripStreamLoader, run_available, trip_stream
+from tests.rows import frame, trip
 
 
 def _rows(df):
@@ -42,9 +50,7 @@ def test_stream_resumes_when_more_files_land(spark, small, scratch):
     the stored trips end equal to a batch load of all of them."""
     from pyspark.sql import functions as F
 
-    from meterline.sources.schemas import RAW_TRIP_SCHEMA
     from meterline.sources.trips import read_raw_trips
-    from meterline.streaming.file_stream import TripStreamLoader, run_available, trip_stream
 
     raw = read_raw_trips(spark, os.path.join(small, "trip_records.parquet"), os.path.join(small, "trip_records_legacy.parquet"))
     landing = os.path.join(scratch, "landing")
@@ -68,3 +74,42 @@ def test_stream_resumes_when_more_files_land(spark, small, scratch):
     assert len(ids) == len(set(ids))
     assert set(ids) == {r.trip_id for r in staged_trips(spark, small).select("trip_id").collect()}
     assert after_first < len(ids)
+
+
+def test_running_demand_goes_on_after_stops(spark, scratch):
+    """Made-up trips land in two goes. The load stops once after storing a batch, the
+    statistics once after taking trips into their state; both go on without counting a
+    trip twice. Zone 2 is listed twice, so each of its trips counts twice, as in batch."""
+    zones = spark.createDataFrame([(1, "B", "One"), (2, "B", "Two"), (2, "B", "Two again")], "location_id int, borough string, zone string")
+    january = [trip(f"2024-01-{d:02d} 08:00:00", pu=1 + d % 3, fare=5.0 + d) for d in range(1, 20)]
+    february = [trip(f"2024-02-{d:02d} 09:00:00", minutes=d, pu=1 + d % 2) for d in range(1, 9)]
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+
+    class StopsOnce:
+        def __init__(self, step):
+            self.step, self.stopped = step, False
+
+        def __call__(self, rows, batch_id):
+            self.step(rows, batch_id)
+            if not self.stopped:
+                self.stopped = True
+                raise RuntimeError("stopped before the batch was committed")
+
+    loader, running = TripStreamLoader(spark, root), RunningDemand(spark, root, zones)
+    load, write = StopsOnce(loader), StopsOnce(running._write)
+    running._write = write
+    assert running.demand().count() == 0
+    landed = []
+    for name, rows in (("a", january), ("b", february + january[:5])):
+        landed += rows
+        frame(spark, rows).coalesce(1).write.parquet(os.path.join(landing, name))
+        for step in (
+            lambda: run_available(trip_stream(spark, [(os.path.join(landing, "*"), RAW_TRIP_SCHEMA)]), load, os.path.join(root, "_checkpoint")),
+            lambda: running.update(loader),
+        ):
+            if name == "a":
+                with pytest.raises(StreamingQueryException):
+                    step()
+            step()
+        expected = zone_monthly_demand(enrich_trips(stage_trips(frame(spark, landed)), zones))
+        assert _rows(running.demand()) == _rows(expected)
