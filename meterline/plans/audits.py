@@ -110,10 +110,17 @@ def unknown_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip keys shared by valid raw rows that differ outside the key."""
+    """Trip keys shared by valid raw rows that differ outside the key.
+
+    Nearly all keys have one row or exact copies. Hashes of whole rows rule those out, so
+    that only rows of the other keys are shuffled and compared with all their columns."""
     raw = tables.raw_trips(spark, folder)
     valid = raw.where(is_valid()).withColumn("trip_id", trip_key(RAW_TRIP_SCHEMA))
-    variants = valid.groupBy("trip_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # a null leaves the hash as it was, so where the nulls are is hashed too
+    row_hash = F.xxhash64(*RAW_COLUMNS, *[F.isnull(c) for c in RAW_COLUMNS])
+    hashes = valid.groupBy("trip_id").agg(F.min(row_hash).alias("least"), F.max(row_hash).alias("greatest"))
+    unlike = hashes.where(F.col("least") != F.col("greatest")).select("trip_id")
+    variants = valid.join(unlike, "trip_id", "left_semi").groupBy("trip_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         variants.groupBy("trip_id")
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").cast("long").alias("rows"))

@@ -20,7 +20,7 @@ from meterline.functions.temporal import day_name, is_weekend, minute_boundaries
 from meterline.operators.checks import Check, run_checks
 from meterline.operators.incremental import after_mark, read_mark, split_by_landing
 from meterline.operators.tiers import assign_tiers, tier_label
-from meterline.operators.validity import file_month, rule_failures
+from meterline.operators.validity import file_month, keep_valid, rule_failures
 from meterline.plans import demand as D
 from meterline.plans.enrich import trip_measures
 from meterline.plans.loads import STORED_CUTOFF
@@ -130,8 +130,8 @@ def filter_scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows of the files landed from July 2024 on that are later than
     the latest pickup of the earlier files (compared with one scalar)."""
     stored_raw, new_raw = split_by_landing(tables.raw_trips(spark, folder), tables.deliveries(spark, folder), STORED_CUTOFF)
-    mark = read_mark(stage_trips(stored_raw))
-    return after_mark(stage_trips(new_raw), mark, "pickup_datetime")
+    mark = read_mark(keep_valid(stored_raw), "tpep_pickup_datetime")
+    return stage_trips(after_mark(new_raw, mark, "tpep_pickup_datetime"))
 
 
 def fn_cast_temporal(spark: SparkSession, folder: str) -> DataFrame:
