@@ -42,19 +42,34 @@ def load_landed(spark: SparkSession, landing: str, path: str) -> DataFrame:
     return sinks.read_trips(spark, path)
 
 
+def _replace_stored(spark: SparkSession, copy: str, path: str) -> None:
+    """Put the trips of a finished copy in place of the stored ones, and note it there."""
+    mode = "overwrite" if sinks.path_exists(spark, path) and sinks.stored_months(spark, path) else "append"
+    sinks.write_trips(spark.read.schema(STAGED_TRIP_SCHEMA).parquet(copy), path, mode=mode)
+    sinks.write_marker(spark, os.path.join(copy, "_in_place"))
+
+
 def sync_stored_columns(spark: SparkSession, path: str) -> None:
     """Rewrite stored trips of an older layout in the current one; a table that
-    already has the current columns and types is left alone."""
+    already has the current columns and types is left alone.
+
+    A table can't be read while it is replaced, so the new layout is first stored as a
+    version beside it. If the replacement stops half-way, the next call finds the table
+    unfinished and puts the same version in place, so no stored trip is lost."""
+    copies = f"{path.rstrip('/')}-column-sync"
+    copy = sinks.latest_version(spark, copies)
+    unfinished = not sinks.path_exists(spark, os.path.join(path, "_SUCCESS"))
+    if copy and unfinished and not sinks.path_exists(spark, os.path.join(copy, "_in_place")):
+        _replace_stored(spark, copy, path)
+        return
     if not sinks.path_exists(spark, path) or not sinks.stored_months(spark, path):
         return
     stored = spark.read.parquet(path)
     layout = {f.name: f.dataType for f in stored.schema if f.name != sinks.MONTH_PARTITION}
     if layout == {f.name: f.dataType for f in STAGED_TRIP_SCHEMA}:
         return
-    # a table can't be read while it is replaced, so the new layout is stored first
-    copy = os.path.join(new_run_folder(spark, "column-sync"), "stg_trips")
-    sinks.write_trips(sync_layout(stored.drop(sinks.MONTH_PARTITION), STAGED_TRIP_SCHEMA), copy)
-    sinks.write_trips(sinks.read_trips(spark, copy), path, mode="overwrite")
+    synced = sync_layout(stored.drop(sinks.MONTH_PARTITION), STAGED_TRIP_SCHEMA)
+    _replace_stored(spark, sinks.write_version(synced, spark, copies), path)
 
 
 def incremental_load(

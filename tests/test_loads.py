@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.functions.temporal import month_text
@@ -146,5 +147,28 @@ def test_load_onto_an_older_layout_syncs_the_columns(spark, small, scratch):
     assert stored.select("trip_id").distinct().count() == stored.count() == staged.count() + later.count()
 
 
+def test_a_column_sync_that_stops_half_way_loses_nothing(spark, scratch, monkeypatch):
+    """Made-up trips in the older layout. The first load stops after the old table is gone
+    and one of its months is back; the next load finishes the sync and adds its trips."""
+    old = stage_trips(frame(spark, [trip("2024-01-02 08:00:00"), trip("2024-02-03 08:00:00")]))
+    new = frame(spark, [trip("2024-03-04 08:00:00")])
+    path = f"{scratch}/stg_trips"
+    sinks.write_trips(sync_layout(old, LEGACY_STAGED_SCHEMA), path)
+    write = sinks.write_trips
+
+    def stops(trips, target, mode="overwrite"):
+        write(trips.where("pickup_datetime < '2024-02-01'"), target, mode)
+        os.remove(f"{target}/_SUCCESS")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "write_trips", stops)
+    with pytest.raises(RuntimeError):
+        loads.incremental_load(spark, new, path)
+    monkeypatch.setattr(sinks, "write_trips", write)
+    for _ in range(2):
+        loads.incremental_load(spark, new, path)
+        assert sorted(r.pickup_datetime.month for r in sinks.read_trips(spark, path).collect()) == [1, 2, 3]
+
+
 def _rows_by_month(trips):
     return trips.groupBy(F.date_format("pickup_datetime", "yyyy-MM").alias("month")).agg(F.count("*").alias("n")).collect()
