@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from meterline.config import MAX_PICKUP
 from meterline.functions.temporal import month_text
-from meterline.operators.validity import RULES, failed_rules, rule_failures
+from meterline.operators.validity import RULES, failed_rules, keep_valid, rule_failures
 from meterline.plans import demand as D
 from meterline.plans.audits import shares_from_counts
 from meterline.plans.enrich import enrich_trips
@@ -33,6 +33,9 @@ from meterline.sources import sinks
 from meterline.sources.schemas import DEMAND_SCHEMA, LEGACY_TRIP_SCHEMA, RAW_TRIP_SCHEMA, STAGED_TRIP_SCHEMA
 from meterline.sources.trips import align_by_name
 
+# Bytes of files that one micro-batch takes from a source.
+BATCH_BYTES = 16 * 2**30
+
 _BATCHED_TRIPS = T.StructType(
     list(STAGED_TRIP_SCHEMA.fields)
     + [T.StructField("month", T.StringType()), T.StructField("batch", T.LongType())]
@@ -48,12 +51,18 @@ def exact_file_glob(path: str) -> str:
 
 
 def trip_stream(
-    spark: SparkSession, sources: list[tuple[str, T.StructType]], max_files_per_trigger: int = 1
+    spark: SparkSession, sources: list[tuple[str, T.StructType]], max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Union of file streams over raw drops, aligned to the canonical layout."""
+    """Union of file streams over raw drops, aligned to the canonical layout.
+
+    A micro-batch takes files up to ``BATCH_BYTES`` per source, or up to
+    ``max_files_per_trigger`` files where that is given. Each batch has fixed costs and
+    looks for its keys among the trips stored before it, so a backlog of many files
+    belongs into few batches."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     frames = []
     for path, schema in sources:
-        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+        s = spark.readStream.schema(schema).option(*limit).parquet(path)
         if "source_file" not in schema.fieldNames():
             s = s.withColumn("source_file", F.col("_metadata.file_path"))
         frames.append(align_by_name(s, RAW_TRIP_SCHEMA))
@@ -104,23 +113,13 @@ class TripStreamLoader:
         return os.path.join(self.root, "stg_trips")
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        staged = stage_trips(batch_df, self.max_pickup).withColumn(
-            "month", month_text(F.col("pickup_datetime"))
-        )
-        # Kept for two passes (months, then the write); if cached blocks are
-        # lost, Spark recomputes them from the batch's files.
-        kept = staged.persist()
-        try:
-            self._store(kept, batch_id)
-        finally:
-            kept.unpersist()
-
-    def _store(self, staged: DataFrame, batch_id: int) -> None:
         """Write the batch's trips whose key no earlier batch has stored."""
+        staged = stage_trips(batch_df, self.max_pickup).withColumn("month", month_text(F.col("pickup_datetime")))
         if sinks.path_exists(self.spark, self.trips):
             # A trip key pins its pickup month, so only stored months that this
             # batch touches can hold its keys; the others are pruned unread.
-            months = [r["month"] for r in staged.select("month").distinct().collect()]
+            touched = keep_valid(batch_df, self.max_pickup).select(month_text(F.col("tpep_pickup_datetime")).alias("month"))
+            months = [r["month"] for r in touched.distinct().collect()]
             earlier = read_batched_trips(self.spark, self.trips).where(
                 (F.col("batch") < batch_id) & F.col("month").isin(months)
             )

@@ -76,6 +76,23 @@ def test_stream_resumes_when_more_files_land(spark, small, scratch):
     assert after_first < len(ids)
 
 
+def test_many_small_files_are_taken_in_one_batch(spark, scratch):
+    """A backlog of small drops, made up, costs one micro-batch and not one for each file."""
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    rows = [trip(f"2024-01-{d:02d} 08:00:00", fare=5.0 + d) for d in range(1, 7)]
+    for i, row in enumerate(rows):
+        frame(spark, [row, rows[0]]).coalesce(1).write.parquet(os.path.join(landing, str(i)))
+    loader, batches = TripStreamLoader(spark, root), []
+
+    def load(batch, batch_id):
+        batches.append(batch_id)
+        loader(batch, batch_id)
+
+    run_available(trip_stream(spark, [(os.path.join(landing, "*"), RAW_TRIP_SCHEMA)]), load, os.path.join(root, "_checkpoint"))
+    assert batches == [0]
+    assert loader.stored_trips().count() == len(rows)
+
+
 def test_running_demand_goes_on_after_stops(spark, scratch):
     """Made-up trips land in two goes. The load stops once after storing a batch, the
     statistics once after taking trips into their state; both go on without counting a
