@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from meterline.functions.keys import packed_text, unpacked_text
 from meterline.operators.checks import Check, offending_values, results_of, run_checks
 
 SUITE = {
@@ -66,3 +69,13 @@ def test_one_pass_gives_the_same_counts_and_the_values(spark):
         ("relationships:zone", "9", 2, "error"),
         ("unique_combination:zone,code", "1|1", 2, "error"),
     }
+
+
+def test_packed_text_is_short_for_keys_and_keeps_every_text(spark):
+    key = "00ff" * 8
+    texts = [key, key.upper(), key + "\n", key[:31], "", "\x00", "\x01a", "Zoë", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("packed", packed_text(F.col("text")))
+    rows = df.select("text", "packed", unpacked_text(F.col("packed")).alias("back")).collect()
+    assert [r.back for r in rows] == texts
+    assert len({bytes(r.packed) for r in rows if r.packed is not None}) == len(texts) - 1
+    assert len(rows[0].packed) == 17
