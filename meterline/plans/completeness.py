@@ -143,7 +143,8 @@ def mark_losses(raw: DataFrame, deliveries: DataFrame, max_pickup: str = MAX_PIC
     first = marked.groupBy(F.col("source_file").alias("_file")).agg(
         *[F.min_by(f"mark_{n}", "seq").alias(f"mark_{n}") for n in names]
     )
-    rows = flagged.join(first, flagged["source_file"] == first["_file"], "left")
+    # one row per landed file: sent to the trips, as a file's trips in one task would be many
+    rows = flagged.join(F.broadcast(first), flagged["source_file"] == first["_file"], "left")
     trips = rows.groupBy(trip_key(RAW_TRIP_SCHEMA).alias("trip_id"), month_text(pickup).alias("month")).agg(
         F.max("_file_month").alias("due"),
         *[
