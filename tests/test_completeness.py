@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.plans import completeness as C
 from meterline.plans.loads import full_refresh, load_landed
+from meterline.plans.replay_plan import loaded_rows
 from meterline.plans.staging import stage_trips
 from meterline.sources import sinks, tables
 from meterline.sources.schemas import DELIVERY_SCHEMA
@@ -100,3 +101,17 @@ def test_unseen_layouts_load_without_changes(spark, scratch):
     want = os.path.join(scratch, "want")
     full_refresh(raw, want)
     assert Counter(got.collect()) == Counter(sinks.read_trips(spark, want).collect())
+
+
+def test_trips_are_not_shuffled_by_file(spark):
+    """A monthly file can hold more trips than one task can, so its mark goes to the trips."""
+    raw = frame(spark, [trip("2024-01-01 08:00:00")])
+    log = spark.createDataFrame([(1, raw.first()["source_file"], dt.datetime(2024, 2, 1))], DELIVERY_SCHEMA)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for trips in (C.mark_losses(raw, log), loaded_rows(raw, log)):
+            assert "BroadcastHashJoin" in trips._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
