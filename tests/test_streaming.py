@@ -93,6 +93,17 @@ def test_many_small_files_are_taken_in_one_batch(spark, scratch):
     assert loader.stored_trips().count() == len(rows)
 
 
+@pytest.mark.parametrize("job", [jobs.stream_zone_monthly_demand])
+def test_jobs_take_a_table_of_many_files_in_one_batch(spark, small, scratch, job):
+    folder, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    rows = [trip(f"2024-01-{d:02d} 08:00:00", fare=5.0 + d) for d in range(1, 7)]
+    frame(spark, rows).repartition(3).write.parquet(os.path.join(folder, "trip_records.parquet"))
+    for name in ("trip_records_legacy.parquet", "taxi_zones.parquet"):
+        os.symlink(os.path.join(small, name), os.path.join(folder, name))
+    job(spark, folder, root)
+    assert [n for n in os.listdir(os.path.join(root, "_checkpoint", "commits")) if not n.startswith(".")] == ["0"]
+
+
 def test_running_demand_goes_on_after_stops(spark, scratch):
     """Made-up trips land in two goes. The load stops once after storing a batch, the
     statistics once after taking trips into their state; both go on without counting a
