@@ -93,7 +93,7 @@ def test_many_small_files_are_taken_in_one_batch(spark, scratch):
     assert loader.stored_trips().count() == len(rows)
 
 
-@pytest.mark.parametrize("job", [jobs.stream_zone_monthly_demand])
+@pytest.mark.parametrize("job", [jobs.stream_zone_monthly_demand, jobs.stream_reject_profile])
 def test_jobs_take_a_table_of_many_files_in_one_batch(spark, small, scratch, job):
     folder, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
     rows = [trip(f"2024-01-{d:02d} 08:00:00", fare=5.0 + d) for d in range(1, 7)]
