@@ -36,6 +36,10 @@ from meterline.sources.trips import align_by_name
 # Bytes of files that one micro-batch takes from a source.
 BATCH_BYTES = 16 * 2**30
 
+# Tasks that share a stream's state of one row per zone and month. Each stores files of its
+# own in every micro-batch, which takes longer than the few rows that it holds.
+STATE_PARTITIONS = 8
+
 _BATCHED_TRIPS = T.StructType(
     list(STAGED_TRIP_SCHEMA.fields)
     + [T.StructField("month", T.StringType()), T.StructField("batch", T.LongType())]
@@ -80,15 +84,26 @@ def folder_sources(folder: str) -> list[tuple[str, T.StructType]]:
     ]
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now in micro-batches, then stop."""
-    q = (
+def run_available(
+    stream: DataFrame, handler, checkpoint: str, output_mode: str = "append", state_partitions: int | None = None
+) -> None:
+    """Process everything available now in micro-batches, then stop.
+
+    A query takes the session's settings when it starts and keeps the number of its state's
+    partitions in the checkpoint, so ``state_partitions`` is set for the start only."""
+    writer = (
         stream.writeStream.foreachBatch(handler)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    conf, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    try:
+        conf.set(name, str(state_partitions or usual))
+        q = writer.start()
+    finally:
+        conf.set(name, usual)
     q.awaitTermination()
 
 
@@ -168,7 +183,7 @@ class RunningDemand:
         """Take in the trips stored since the last update."""
         trips = self.spark.readStream.schema(_BATCHED_TRIPS).parquet(loader.trips)
         stats = D.zone_month_stats(enrich_trips(trips, self.zones))
-        run_available(stats, self._write, os.path.join(self.root, "_demand_checkpoint"), "complete")
+        run_available(stats, self._write, os.path.join(self.root, "_demand_checkpoint"), "complete", STATE_PARTITIONS)
 
     def demand(self) -> DataFrame:
         """Demand as of the last update; no rows before any trip is stored."""

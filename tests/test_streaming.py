@@ -13,7 +13,7 @@ from meterline.plans.enrich import enrich_trips
 from meterline.plans.staging import stage_trips, staged_trips
 from meterline.sources.schemas import RAW_TRIP_SCHEMA
 from meterline.streaming import jobs
-from meterline.streaming.file_stream import RunningDemand, TripStreamLoader, run_available, trip_stream
+from meterline.streaming.file_stream import STATE_PARTITIONS, RunningDemand, TripStreamLoader, run_available, trip_stream
 from tests.rows import frame, trip
 
 
@@ -141,3 +141,22 @@ def test_running_demand_goes_on_after_stops(spark, scratch):
             step()
         expected = zone_monthly_demand(enrich_trips(stage_trips(frame(spark, landed)), zones))
         assert _rows(running.demand()) == _rows(expected)
+
+
+def test_running_demand_keeps_its_state_in_few_partitions(spark, scratch):
+    """However many partitions the session shuffles into, which stays as it was."""
+    zones = spark.createDataFrame([(1, "B", "One")], "location_id int, borough string, zone string")
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    frame(spark, [trip("2024-01-05 08:00:00", pu=1)]).write.parquet(os.path.join(landing, "a"))
+    loader, running = TripStreamLoader(spark, root), RunningDemand(spark, root, zones)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        run_available(trip_stream(spark, [(os.path.join(landing, "*"), RAW_TRIP_SCHEMA)]), loader, os.path.join(root, "_checkpoint"))
+        running.update(loader)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    state = os.path.join(root, "_demand_checkpoint", "state", "0")
+    assert len([n for n in os.listdir(state) if n.isdigit()]) == STATE_PARTITIONS
+    assert running.demand().count() == 1
