@@ -18,13 +18,13 @@ import os
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.config import MAX_PICKUP
 from meterline.functions.temporal import month_text
-from meterline.operators.validity import RULES, failed_rules, keep_valid, rule_failures
+from meterline.operators.validity import RULES, failed_rules, keep_valid
 from meterline.plans import demand as D
 from meterline.plans.audits import shares_from_counts
 from meterline.plans.enrich import enrich_trips
@@ -213,26 +213,22 @@ class RejectCounter:
         return os.path.join(self.root, "quarantine")
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        fails = rule_failures(max_pickup=self.max_pickup)
-        any_fail = F.lit(False)
-        for r in RULES:
-            any_fail = any_fail | fails[r]
-        counts = batch_df.agg(
-            *[F.count_if(fails[r]).alias(r) for r in RULES],
-            F.count_if(any_fail).alias("any"),
-            F.count(F.lit(1)).alias("_rows"),
-        ).withColumn("batch", F.lit(batch_id).cast("long"))
-        counts.write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            self.counts
-        )
-        invalid = batch_df.select(*RAW_TRIP_SCHEMA.fieldNames(), failed_rules(self.max_pickup).alias("failed_rules"))
+        """Set the invalid rows aside and count the failures in the same pass."""
+        flagged = batch_df.select(*RAW_TRIP_SCHEMA.fieldNames(), failed_rules(self.max_pickup).alias("failed_rules"))
+        invalid, seen = F.size("failed_rules") > 0, Observation()
+        counts = [F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in RULES]
+        counts += [F.count_if(invalid).alias("any"), F.count(F.lit(1)).alias("_rows")]
+        self._write(flagged.observe(seen, *counts).where(invalid), batch_id, self.quarantine)
+        totals = [F.lit(n).cast("long").alias(name) for name, n in seen.get.items()]
+        self._write(batch_df.sparkSession.range(1, numPartitions=1).select(*totals), batch_id, self.counts)
+
+    def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
         (
-            invalid.where(F.size("failed_rules") > 0)
-            .withColumn("batch", F.lit(batch_id).cast("long"))
+            rows.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.partitionBy("batch")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.quarantine)
+            .parquet(path)
         )
 
     def profile(self) -> DataFrame:

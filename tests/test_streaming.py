@@ -7,13 +7,21 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterline.operators.validity import RULES
 from meterline.plans import audits, models
 from meterline.plans.demand import zone_monthly_demand
 from meterline.plans.enrich import enrich_trips
 from meterline.plans.staging import stage_trips, staged_trips
 from meterline.sources.schemas import RAW_TRIP_SCHEMA
 from meterline.streaming import jobs
-from meterline.streaming.file_stream import STATE_PARTITIONS, RunningDemand, TripStreamLoader, run_available, trip_stream
+from meterline.streaming.file_stream import (
+    STATE_PARTITIONS,
+    RejectCounter,
+    RunningDemand,
+    TripStreamLoader,
+    run_available,
+    trip_stream,
+)
 from tests.rows import frame, trip
 
 
@@ -160,3 +168,20 @@ def test_running_demand_keeps_its_state_in_few_partitions(spark, scratch):
     state = os.path.join(root, "_demand_checkpoint", "state", "0")
     assert len([n for n in os.listdir(state) if n.isdigit()]) == STATE_PARTITIONS
     assert running.demand().count() == 1
+
+
+def test_rejects_are_counted_and_set_aside_in_one_pass(spark, scratch):
+    """Made-up trips; each row of the batch is read once, also where none is invalid."""
+    rows = [trip("2024-01-05 08:00:00"), trip("2024-01-06 08:00:00", fare=-1.0), trip("2024-01-07 08:00:00", fare=-2.0)]
+    read, counter = spark.sparkContext.accumulator(0), RejectCounter(spark, scratch)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for number, part in enumerate((rows, rows[:1])):
+        counter(frame(spark, part).mapInArrow(counted, RAW_TRIP_SCHEMA), number)
+    assert read.value == 4
+    assert {r.rule: r.rows_failed for r in counter.profile().collect()} == dict.fromkeys(RULES, 0) | {"fare": 2, "any": 2}
+    assert spark.read.parquet(counter.quarantine).count() == 2
