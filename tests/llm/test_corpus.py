@@ -95,6 +95,24 @@ def test_lines(docs, none, made):
     assert line_dedup.drop_lines(docs).columns == docs.columns and line_dedup.drop_lines(none).count() == 0
 
 
+def _common(a, b):
+    return next((at for at, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def test_suffix_array_of_lines(spark):
+    texts = ["abcdefgxab", "zbcdefgy", "abcdefgxab", "ab", "cdefgxq", "q", None]  # a letter is a line
+    rows = [(i if i else None, "\n".join(t) if t else t) for i, t in enumerate(texts)]
+    found = line_dedup.suffix_array(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ranked = sorted((r.rank, texts[r.doc.doc_id or 0][r.start :], r.doc.doc_id or 0, r.start, r.copied) for r in found)
+    for at, (rank, text, doc, start, copied) in enumerate(ranked):
+        others = [_common(text, t[s:]) for d, t in enumerate(texts) if t for s in range(len(t)) if (d, s) != (doc, start)]
+        near = [_common(text, ranked[k][1]) for k in (at - 1, at + 1) if 0 <= k < len(ranked)]
+        assert max(near) == max(others)
+        assert all((rank == other[0]) == (text == other[1]) for other in ranked)
+        earlier = [_common(text, t[s:]) for d, t in enumerate(texts) if t for s in range(len(t)) if (d, s) < (doc, start)]
+        assert copied <= max(earlier, default=0) < 2 * copied + (not copied)
+
+
 def test_a_repeated_line_goes_whatever_its_neighbours(spark):
     rows = [(1, "first\nshared line\nsecond"), (2, "third\nshared line\nfourth"), (3, "shared line")]
     found = line_dedup.drop_lines(spark.createDataFrame(rows, "doc_id long, text string"))
