@@ -30,9 +30,16 @@ from meterline.sources.trips import read_raw_trips
 STORED_CUTOFF = "2024-07-01 00:00:00"
 
 
-def full_refresh(raw: DataFrame, path: str, max_pickup: str = MAX_PICKUP) -> None:
-    """Stage every raw row and store the result, replacing any earlier table."""
-    sinks.write_trips(stage_trips(raw, max_pickup), path, mode="overwrite")
+def full_refresh(raw: DataFrame, path: str, max_pickup: str = MAX_PICKUP, split_by_month: bool = True) -> None:
+    """Stage every raw row and store the result, replacing any earlier table.
+
+    The split by month serves later loads and costs a shuffle of all trips; a table that
+    is only read as a whole can do without. Sorted by pickup, such files are smaller."""
+    trips = stage_trips(raw, max_pickup)
+    if split_by_month:
+        sinks.write_trips(trips, path, mode="overwrite")
+    else:
+        sinks.write_table(trips.sortWithinPartitions("pickup_datetime"), path)
 
 
 def load_landed(spark: SparkSession, landing: str, path: str) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from meterline.functions.temporal import month_text
 from meterline.operators.incremental import sync_layout
 from meterline.operators.validity import file_month
-from meterline.plans import loads
+from meterline.plans import loads, warehouse
 from meterline.plans.staging import stage_trips, staged_trips
 from meterline.sources import sinks, tables
-from meterline.sources.schemas import LEGACY_STAGED_SCHEMA, STAGED_COLUMNS
+from meterline.sources.schemas import LEGACY_STAGED_SCHEMA, LEGACY_TRIP_SCHEMA, STAGED_COLUMNS, ZONE_SCHEMA
 from tests.rows import frame, trip
 
 
@@ -89,6 +89,17 @@ def test_backfill_touches_only_its_month(spark, small, scratch):
     assert before == after
 
 
+def test_checked_trips_are_stored_whole(spark, scratch):
+    raw = frame(spark, [trip(f"2024-0{m}-0{d} 08:00:00") for m in (3, 1, 2) for d in (5, 4)])
+    raw.write.parquet(os.path.join(scratch, "trip_records.parquet"))
+    spark.createDataFrame([], LEGACY_TRIP_SCHEMA).write.parquet(os.path.join(scratch, "trip_records_legacy.parquet"))
+    spark.createDataFrame([(1, "A", "One", "Y")], ZONE_SCHEMA).write.parquet(os.path.join(scratch, "taxi_zones.parquet"))
+    run = os.path.join(scratch, "run")
+    trips = warehouse._built_relations(spark, scratch, run)["stg_trips"]
+    assert sinks.stored_months(spark, os.path.join(run, "stg_trips")) == []
+    assert sorted(map(tuple, trips.collect())) == sorted(map(tuple, stage_trips(raw).collect()))
+
+
 def test_exports_round_trip(spark, small):
     per_month = {r.month: r.rows for r in loads.export_monthly_trip_files(spark, small).collect()}
     staged = staged_trips(spark, small)
