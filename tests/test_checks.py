@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from meterline.functions.keys import packed_text, unpacked_text
@@ -71,6 +73,15 @@ def test_one_pass_gives_the_same_counts_and_the_values(spark):
     }
 
 
+def test_uniqueness_is_checked_on_its_own_column(spark, scratch):
+    relations = _relations(spark)
+    path = os.path.join(scratch, "trips")
+    relations["trips"].write.parquet(path)
+    offenders = offending_values(relations | {"trips": spark.read.parquet(path)}, SUITE)
+    assert offenders.count() == 9
+    assert "ReadSchema: struct<id:string>" in offenders._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packed_text_is_short_for_keys_and_keeps_every_text(spark):
     key = "00ff" * 8
     texts = [key, key.upper(), key + "\n", key[:31], "", "\x00", "\x01a", "Zoë", None]
